@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import decimal
 import math
 import os
@@ -21,7 +22,7 @@ def duck(root: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
@@ -33,8 +34,13 @@ def _norm(v):
         return int(v)
     if isinstance(v, (list, tuple, np.ndarray)):
         return [_norm(x) for x in v]
-    if isinstance(v, pd.Timestamp):
-        return v.date() if v == v.normalize() else v.to_pydatetime()
+    if isinstance(v, np.datetime64):
+        v = pd.Timestamp(v)
+    if isinstance(v, (pd.Timestamp, datetime.datetime)):
+        v = pd.Timestamp(v)
+        return v.date().isoformat() if v == v.normalize() else v.isoformat()
+    if isinstance(v, datetime.date):
+        return v.isoformat()
     return v
 
 
@@ -50,8 +56,6 @@ def _close(a, b, rel):
         if math.isinf(a) or math.isinf(b):
             return a == b
         return abs(a - b) <= rel * max(1.0, abs(a), abs(b))
-    if hasattr(a, "isoformat") and hasattr(b, "isoformat"):
-        return str(a)[:10] == str(b)[:10] if len(str(a)) <= 10 or len(str(b)) <= 10 else a == b
     return a == b
 
 

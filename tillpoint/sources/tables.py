@@ -36,7 +36,7 @@ def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet")
                 .csv(path))
     df = spark.read.parquet(path)
     # Align to the declared schema: fixed column order and types.
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return df.select([F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 class Tables:
