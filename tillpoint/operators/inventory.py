@@ -140,10 +140,11 @@ FROM g, m"""
 def stockout_recovery(loss: DataFrame, years: float = 10, recover: float = 0.10, holding: float = 0.05) -> DataFrame:
     top = loss.where(F.col("rank") <= 3)
     t3 = top.agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("rank", "category"))), lambda s: s["category"]),
-                              ", ").alias("top3"), F.sum("total_loss").alias("top_loss"))
+                              ", ").alias("top3_"), F.sum("total_loss").alias("top_loss"))
     tot = loss.agg(F.sum("total_loss").alias("total_loss"))
     j = tot.crossJoin(t3)
-    return j.select("total_loss", (F.col("total_loss") / years).alias("annual_loss"), "top3",
+    return j.select("total_loss", (F.col("total_loss") / years).alias("annual_loss"),
+                    F.nullif(F.col("top3_"), F.lit("")).alias("top3"),
                     F.try_divide(F.col("top_loss"), F.col("total_loss")).alias("top3_share"),
                     (F.lit(recover) * F.col("total_loss") / years).alias("recovery"),
                     (F.lit(holding) * F.col("total_loss") / years).alias("safety_stock_cost"),
