@@ -90,11 +90,10 @@ def project_inventory(monthly: DataFrame, horizon: DataFrame) -> DataFrame:
 
 
 def inventory_by_day(grid: DataFrame, inv: DataFrame) -> DataFrame:
-    return (grid.withColumn("year", F.year("date").cast("int")).withColumn("month", F.month("date").cast("int"))
-            .join(F.broadcast(inv.select("year", "month", "avg_fill_rate", "avg_stockout_flag", "avg_overstock_flag",
-                                         F.col("total_units_sold").cast("double").alias("total_units_sold"))),
-                  ["year", "month"], "left")
-            .drop("year", "month"))
+    side = inv.select(F.col("year").alias("_iy"), F.col("month").alias("_im"), "avg_fill_rate", "avg_stockout_flag",
+                      "avg_overstock_flag", F.col("total_units_sold").cast("double").alias("total_units_sold"))
+    return (grid.withColumn("_iy", F.year("date").cast("int")).withColumn("_im", F.month("date").cast("int"))
+            .join(F.broadcast(side), ["_iy", "_im"], "left").drop("_iy", "_im"))
 
 
 TRAFFIC_FEATURES = ("session_lag_1", "unique_visitors_lag_1", "bounce_rate_7d_avg")
