@@ -34,21 +34,22 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """Shared folder for checkpoints and intermediate tables.
+    """Shared folder for checkpoints, stored tables and saved models.
 
-    Uses the cluster's ``spark.checkpoint.dir``. Only when the setting is
-    absent (a local session, as in tests) a fresh folder is created and set.
+    Uses the cluster's ``spark.checkpoint.dir`` (stable across sessions, so a
+    later job finds what an earlier one saved). Only when it is absent (a local
+    session, as in tests) a fresh folder is created and set.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if current:
-        if not sc.getCheckpointDir():
-            sc.setCheckpointDir(current)
-        return current
-    local = tempfile.mkdtemp(prefix="tillpoint-ckpt-", dir=os.environ.get("TMPDIR", "/tmp"))
-    spark.conf.set("spark.checkpoint.dir", local)
-    sc.setCheckpointDir(local)
-    return sc.getCheckpointDir() or local
+    current = spark.conf.get("spark.checkpoint.dir", None)
+    if not current:
+        current = sc.getCheckpointDir()
+    if not current:
+        current = tempfile.mkdtemp(prefix="tillpoint-ckpt-", dir=os.environ.get("TMPDIR", "/tmp"))
+        spark.conf.set("spark.checkpoint.dir", current)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(current)
+    return current
 
 
 def cut_lineage(df):
