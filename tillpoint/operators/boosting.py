@@ -11,7 +11,11 @@ threshold, children, value, cover, tree weight) read from the model's own
 saved Parquet data. Python code that must score row by row inside a grouped
 map (the recursive forecast, Shapley values) walks that table with NumPy;
 ``tree_predict`` reproduces ``model.transform`` exactly, missing values
-included (a NaN never satisfies ``x <= threshold`` and goes right).
+included.
+
+MLlib's trees do not accept missing values, so a null or NaN feature is
+mapped to ``MISSING``, a value below any real feature value, both when
+fitting and when scoring; trees can then send missing values their own way.
 """
 
 from __future__ import annotations
@@ -31,12 +35,19 @@ from ..sources import storage
 DEFAULT_PARAMS = dict(maxIter=40, maxDepth=5, stepSize=0.15, subsamplingRate=0.75, featureSubsetStrategy="0.75",
                       minInstancesPerNode=15, maxBins=64, seed=42)
 PATIENCE = 10
+MISSING = -1.0e30  # stands for a null or NaN feature value in fitting and scoring
+
+
+def fill_missing(X: np.ndarray) -> np.ndarray:
+    X = np.array(X, dtype="float64", copy=True)
+    X[np.isnan(X)] = MISSING
+    return X
 
 
 def assemble(df: DataFrame, features: list[str]) -> DataFrame:
-    cols = [F.col(c).cast("double").alias(c) for c in features]
+    cols = [F.coalesce(F.nanvl(F.col(c).cast("double"), F.lit(MISSING)), F.lit(MISSING)).alias(c) for c in features]
     x = df.select(*[c for c in df.columns if c not in features], *cols)
-    return VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep").transform(x)
+    return VectorAssembler(inputCols=features, outputCol="features").transform(x)
 
 
 def stopping_flags(train: DataFrame, min_dates: int = 60, share: float = 0.1) -> DataFrame:
@@ -167,6 +178,7 @@ class Forest:
 
     def __init__(self, nodes: pd.DataFrame):
         self.trees = []
+        self._lists = None
         for tid, t in nodes.groupby("tree"):
             t = t.sort_values("node")
             ids = t["node"].to_numpy()
@@ -191,30 +203,35 @@ class Forest:
 
     def staged_predict(self, X: np.ndarray) -> np.ndarray:
         """Predictions of the first 1..n trees, one column per prefix."""
-        X = np.atleast_2d(X)
+        X = fill_missing(np.atleast_2d(X))
         parts = np.column_stack([t["weight"] * self.leaf_values(t, X) for t in self.trees])
         return np.cumsum(parts, axis=1)
 
     def predict(self, X: np.ndarray) -> np.ndarray:
-        """Sum of weighted tree outputs for each row of X (NaN goes right)."""
-        X = np.atleast_2d(X)
+        """Sum of weighted tree outputs for each row of X (NaN counts as ``MISSING``)."""
+        X = fill_missing(np.atleast_2d(X))
         out = np.zeros(len(X))
         for t in self.trees:
-            node = np.full(len(X), t["root"])
-            active = t["left"][node] >= 0
-            while active.any():
-                idx = np.where(active)[0]
-                nd = node[idx]
-                go_left = X[idx, t["feature"][nd]] <= t["threshold"][nd]
-                node[idx] = np.where(go_left, t["left"][nd], t["right"][nd])
-                active = t["left"][node] >= 0
-            out += t["weight"] * t["value"][node]
+            out += t["weight"] * self.leaf_values(t, X)
         return out
 
+    def predict_one(self, x: np.ndarray) -> float:
+        """The same sum for a single row, walking plain lists (fast inside per-day loops)."""
+        if self._lists is None:
+            self._lists = [(t["weight"], t["left"].tolist(), t["right"].tolist(), t["feature"].tolist(),
+                            t["threshold"].tolist(), t["value"].tolist(), t["root"]) for t in self.trees]
+        xs = fill_missing(x).tolist()
+        total = 0.0
+        for weight, left, right, feature, threshold, value, node in self._lists:
+            while left[node] >= 0:
+                node = left[node] if xs[feature[node]] <= threshold[node] else right[node]
+            total += weight * value[node]
+        return total
+
 
 def feature_importance(nodes: DataFrame, features: list[str], k: int = 15) -> DataFrame:
     """Split counts and share of split gain per feature over all trees; top k by splits."""
-    names = F.element_at(F.array(*[F.lit(f) for f in features]), F.col("feature") + 1)
+    names = F.element_at(F.array(*[F.lit(f) for f in features]), F.col("feature").cast("int") + 1)
     splits = nodes.where(F.col("left") >= 0).withColumn("name", names)
     g = splits.groupBy("name").agg(F.count(F.lit(1)).alias("splits"), F.sum("gain").alias("gain"))
     g = g.withColumn("gain_share", F.col("gain") / F.sum("gain").over(Window.partitionBy()))

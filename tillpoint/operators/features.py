@@ -165,11 +165,19 @@ def month_means(train: DataFrame, y: str = "revenue", keys=("store_id",)) -> Dat
         F.avg(F.col(y).cast("double")).alias(f"{TARGET}_month_mean"))
 
 
-def trend_and_logs(df: DataFrame, origin: str = "2020-01-01") -> DataFrame:
+TREND_ORIGIN = "2020-01-01"
+
+
+def trend_days(date: str = "date", origin: str = TREND_ORIGIN) -> Column:
+    """Days since ``origin``, floored at 0."""
+    return F.greatest(F.datediff(date, F.to_date(F.lit(origin))), F.lit(0)).cast("double")
+
+
+def trend_and_logs(df: DataFrame, origin: str = TREND_ORIGIN) -> DataFrame:
     """Days since origin floored at 0, and log1p(max(x, 0)) of short lags and means."""
     def lg(c):
         return F.log1p(F.when(F.col(c) < 0, F.lit(0.0)).otherwise(F.col(c)))
-    out = df.withColumn("trend_days", F.greatest(F.datediff("date", F.to_date(F.lit(origin))), F.lit(0)).cast("double"))
+    out = df.withColumn("trend_days", trend_days("date", origin))
     for c in (f"{TARGET}_lag_7", f"{TARGET}_lag_30", f"{TARGET}_lag_365", f"{TARGET}_roll_mean_7", f"{TARGET}_roll_mean_30"):
         out = out.withColumn(f"log_{c}", lg(c))
     return out

@@ -13,6 +13,10 @@ import os
 from pyspark.sql import functions as F
 
 from ..operators import boosting as B
+from ..operators import covariates as X
+from ..operators import evaluation as M
+from ..operators import recursive as R
+from ..operators import shapley as SH
 from ..operators import features as FT
 from ..operators import inventory as I
 from ..operators import matrix as MX
@@ -21,6 +25,7 @@ from ..operators import seasonal as SE
 from ..operators import training as TR
 from ..session import checkpoint_dir, cut_lineage
 from . import context
+from .forecasting import horizon_covariates
 
 
 def bundle_path(spark, root: str) -> str:
@@ -91,3 +96,68 @@ def feature_importance(spark, root):
     path = ensure_bundle(spark, root)
     _, conf, _, _ = B.load_bundle(spark, path)
     return B.feature_importance(B.node_table(spark, os.path.join(path, "revenue")), conf["features"])
+
+
+def _nodes(spark, path, target="revenue"):
+    return B.node_table(spark, os.path.join(path, target)).toPandas()
+
+
+def forecast_explanations(spark, root, sample_rows: int | None = None):
+    """Mean |Shapley value| per feature of the revenue model over complete training rows.
+
+    ``sample_rows`` optionally draws that many rows (seed 42) for a quick look;
+    by default every complete row is attributed.
+    """
+    _, conf, rows, path = scoring_frame(spark, root)
+    features = conf["features"]
+    if sample_rows:
+        rows = rows.orderBy(F.rand(42)).limit(sample_rows)
+    attr = cut_lineage(SH.attributions(spark, _nodes(spark, path), rows, features))
+    return SH.rank_features(attr, features)
+
+
+def horizon_frame(t, p, daily, means, coefs):
+    """Horizon rows with every covariate that does not depend on the series itself."""
+    grid = X.horizon_grid(daily)
+    cov = horizon_covariates(t, p, daily)
+    x = FT.calendar_features(cov).withColumn("trend_days", FT.trend_days("date"))
+    x = MX.add_month_mean(x, means)
+    return MX.add_seasonal(x, SE.seasonal_components(coefs, grid))
+
+
+def forecast_path(spark, root: str) -> str:
+    return os.path.join(os.path.dirname(bundle_path(spark, root)).replace("models", "forecasts"),
+                        os.path.basename(bundle_path(spark, root)))
+
+
+def recursive_revenue_forecast(spark, root, out: str | None = None):
+    """548-day recursive revenue forecast per store, ramp-scaled, with cost from monthly ratios.
+
+    Writes a CSV of Date, Revenue, COGS per store (one folder per store, rows
+    in date order) to ``out``, by default beside the saved models.
+    """
+    path = ensure_bundle(spark, root)
+    _, conf, means, coefs = B.load_bundle(spark, path)
+    t, p, daily, _ = _inputs(spark, root)
+    future = horizon_frame(t, p, daily, means, coefs)
+    raw = R.recursive_forecast(spark, _nodes(spark, path), conf["features"], daily.select(
+        F.col("store_id").cast("bigint").alias("store_id"), "date", "revenue"), future.withColumn(
+        "store_id", F.col("store_id").cast("bigint")), mode=conf["mode"])
+    scaled = M.ramp_scale(raw, value="value")
+    ratios = M.cost_ratios(daily)
+    overall = daily.groupBy("store_id").agg(
+        F.try_divide(F.sum("cogs").cast("double"), F.sum("revenue").cast("double")).alias("overall"))
+    priced = M.cogs_from_margin(scaled, ratios).join(F.broadcast(overall), "store_id", "left")
+    result = cut_lineage(priced.select(
+        F.col("store_id").cast("bigint").alias("store_id"), "date", "revenue",
+        F.greatest(F.lit(0.0), F.coalesce("cogs", F.col("revenue") * F.col("overall"), F.lit(0.0))).alias("cogs")))
+    write_forecast_csv(result, out or forecast_path(spark, root))
+    return result
+
+
+def write_forecast_csv(forecast, out: str) -> None:
+    """One CSV per store with header Date (yyyy-MM-dd), Revenue, COGS, rows in date order."""
+    (forecast.select("store_id", F.date_format("date", "yyyy-MM-dd").alias("Date"), F.col("revenue").alias("Revenue"),
+                     F.col("cogs").alias("COGS"))
+     .repartition("store_id").sortWithinPartitions("store_id", "Date")
+     .write.partitionBy("store_id").option("header", True).mode("overwrite").csv(out))
