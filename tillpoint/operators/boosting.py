@@ -21,11 +21,14 @@ fitting and when scoring; trees can then send missing values their own way.
 from __future__ import annotations
 
 import json
+import math
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
 from pyspark.ml.feature import VectorAssembler
+from pyspark import inheritable_thread_target
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -36,6 +39,7 @@ DEFAULT_PARAMS = dict(maxIter=40, maxDepth=5, stepSize=0.15, subsamplingRate=0.7
                       minInstancesPerNode=15, maxBins=64, seed=42)
 PATIENCE = 10
 MISSING = -1.0e30  # stands for a null or NaN feature value in fitting and scoring
+ROWS_PER_PARTITION = 200_000  # about 100 MB of 66 double features per fitting partition
 
 
 def fill_missing(X: np.ndarray) -> np.ndarray:
@@ -113,7 +117,8 @@ def fit_gbt(train: DataFrame, features: list[str], target: str, params: dict | N
     if weight_decay:
         d = d.withColumn("w", F.exp((F.year("date") - base_year) * weight_decay))
         p["weightCol"] = "w"
-    d = assemble(d.withColumn("label", F.col(target).cast("double")), features).persist()
+    d = fitting_input(assemble(d.withColumn("label", F.col(target).cast("double")), features),
+                      ["features", "label", "is_stop", *features] + (["w"] if weight_decay else []))
     fit_rows = d.where(~F.col("is_stop"))
     model = _fit(fit_rows, features, p)
     if scratch is None:
@@ -125,10 +130,37 @@ def fit_gbt(train: DataFrame, features: list[str], target: str, params: dict | N
     k = best_rounds(staged_sse(spark, nodes, d.where(F.col("is_stop")), features, "label"))
     if k < p["maxIter"]:
         model = _fit(fit_rows, features, {**p, "maxIter": k})
-    d.unpersist()
     return model
 
 
+def fitting_input(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Only the columns fitting reads, checkpointed with about ROWS_PER_PARTITION rows per partition.
+
+    Every boosting round is a handful of passes over this frame, so it is
+    materialised once in the shared checkpoint folder: the rounds scan a flat
+    table instead of the feature plan, a lost executor reloads its blocks
+    from there, and small inputs are not spread over many near-empty tasks.
+    """
+    from ..session import cut_lineage
+
+    d = cut_lineage(df.select(*columns))
+    want = max(1, math.ceil(d.count() / ROWS_PER_PARTITION))
+    return d.coalesce(want) if want < d.rdd.getNumPartitions() else d
+
+
+def fit_many(spark: SparkSession, tasks: list, parallelism: int = 4) -> list:
+    """Runs independent fits (zero-argument callables) as concurrent Spark jobs, results in task order.
+
+    Each boosting round is a chain of small jobs, so a single fit leaves most
+    of the cluster idle between them; submitting several fits at once from
+    driver threads keeps the executors busy, as a parallel cross-validator does.
+    """
+    if parallelism <= 1 or len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=min(parallelism, len(tasks))) as pool:
+        return list(pool.map(lambda t: inheritable_thread_target(spark)(t)(), tasks))
+
+
 def predict(model: GBTRegressionModel, df: DataFrame, features: list[str]) -> DataFrame:
     return model.transform(assemble(df, features)).drop("features")
 

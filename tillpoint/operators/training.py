@@ -17,6 +17,7 @@ from . import evaluation as M
 from . import features as FT
 from . import matrix as MX
 from . import seasonal as SE
+from ..session import cut_lineage
 
 TARGETS = ("revenue", "cogs")
 
@@ -42,40 +43,41 @@ def fold_metrics(model, frame, features, target, valid_dates) -> DataFrame:
     return M.metrics(pred.withColumn("k", F.lit(1)), keys=("k",)).drop("k").crossJoin(g)
 
 
-def train_folds(base: DataFrame, daily: DataFrame, k: int = 5, params: dict | None = None):
-    """Metrics per (target, fold) and the final models fitted on all complete dates (fold 0)."""
+def train_folds(base: DataFrame, daily: DataFrame, k: int = 5, params: dict | None = None, parallelism: int = 6):
+    """Metrics per (target, fold) and the final models fitted on all complete dates (fold 0).
+
+    Every fold's training frame is prepared first; the (fold, target) fits
+    are independent and run ``parallelism`` at a time.
+    """
     splits = positions(base).persist()
-    results = []
-    final = None
     all_dates = splits.select("date").distinct()
+    folds = []
     for fold in range(0, k + 1):
         if fold == 0:
-            train_dates = all_dates
-            valid_dates = None
+            train_dates, valid_dates = all_dates, None
         else:
             train_dates = splits.where((F.col("fold") == fold) & (F.col("role") == "train")).select("date")
             valid_dates = splits.where((F.col("fold") == fold) & (F.col("role") == "valid")).select("date")
         frame, means, coefs = fold_frame(base, daily, train_dates)
-        features = MX.feature_columns(frame)
-        train = frame.join(F.broadcast(train_dates), "date", "left_semi").persist()
-        n_train = train.count()
-        models = {}
-        for target in TARGETS:
-            model = B.fit_gbt(train, features, target, params)
-            models[target] = model
-            if valid_dates is None:
-                m = train.limit(0).select(F.lit(None).cast("bigint").alias("n_valid"),
-                                          F.lit(None).cast("date").alias("valid_start"),
-                                          F.lit(None).cast("date").alias("valid_end"), F.lit(None).cast("double").alias("mae"),
-                                          F.lit(None).cast("double").alias("rmse"), F.lit(None).cast("double").alias("r2"))
-                m = train.sparkSession.createDataFrame([(None, None, None, None, None, None)], m.schema)
-            else:
-                m = fold_metrics(model, frame, features, target, valid_dates).select(
-                    F.col("n").alias("n_valid"), "valid_start", "valid_end", "mae", "rmse", "r2")
-            results.append(m.select(F.lit(target).alias("target"), F.lit(fold).cast("int").alias("fold"),
-                                    F.lit(n_train).cast("bigint").alias("n_train"), "*"))
-        if fold == 0:
-            final = (models, features, means, coefs)
+        train = cut_lineage(frame.join(F.broadcast(train_dates), "date", "left_semi"))
+        folds.append(dict(fold=fold, frame=frame, features=MX.feature_columns(frame), train=train,
+                          n_train=train.count(), valid_dates=valid_dates, means=means, coefs=coefs))
+    jobs = [(f, target) for f in folds for target in TARGETS]
+    fitted = B.fit_many(base.sparkSession, [lambda f=f, target=target: B.fit_gbt(f["train"], f["features"], target, params)
+                         for f, target in jobs], parallelism)
+    results = []
+    for (f, target), model in zip(jobs, fitted):
+        if f["valid_dates"] is None:
+            m = f["train"].sparkSession.createDataFrame(
+                [(None, None, None, None, None, None)],
+                "n_valid bigint, valid_start date, valid_end date, mae double, rmse double, r2 double")
+        else:
+            m = fold_metrics(model, f["frame"], f["features"], target, f["valid_dates"]).select(
+                F.col("n").alias("n_valid"), "valid_start", "valid_end", "mae", "rmse", "r2")
+        results.append(m.select(F.lit(target).alias("target"), F.lit(f["fold"]).cast("int").alias("fold"),
+                                F.lit(f["n_train"]).cast("bigint").alias("n_train"), "*"))
+    f0 = folds[0]
+    final = ({t: m for (f, t), m in zip(jobs, fitted) if f is f0}, f0["features"], f0["means"], f0["coefs"])
     out = reduce(DataFrame.unionByName, results)
     return out, final
 
@@ -89,14 +91,15 @@ def holdout(base: DataFrame, daily: DataFrame, n_holdout: int = 180, params: dic
     train_dates = ranked.where(F.col("r") > n_holdout).select("date")
     frame, _, _ = fold_frame(base, daily, train_dates)
     features = MX.feature_columns(frame)
-    train = frame.join(F.broadcast(train_dates), "date", "left_semi").persist()
+    train = cut_lineage(frame.join(F.broadcast(train_dates), "date", "left_semi"))
     w = Window.partitionBy("store_id").orderBy("date")
     naive = daily.select("store_id", "date", F.lag(F.col("revenue").cast("double"), 7).over(w).alias("naive_revenue"),
                          F.lag(F.col("cogs").cast("double"), 7).over(w).alias("naive_cogs"))
     test = frame.join(F.broadcast(hold), "date", "left_semi").join(naive, ["store_id", "date"], "left")
     parts = []
-    for target in TARGETS:
-        model = B.fit_gbt(train, features, target, params)
+    models = B.fit_many(base.sparkSession, [lambda target=target: B.fit_gbt(train, features, target, params) for target in TARGETS],
+                        len(TARGETS))
+    for target, model in zip(TARGETS, models):
         pred = B.predict(model, test, features).select("date", F.col(target).cast("double").alias("actual"),
                                                         F.col("prediction").alias("predicted"),
                                                         F.col(f"naive_{target}").alias("naive"))
