@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import MONEY_SUM, first_of_month, ratio, unknown
+from ..functions.stats import exact_quantile
+from ..session import cut_lineage
 from .sql_common import CURRENT_ORDERS, ORDER_VALUES
 
 MAX_FREQ = 15
@@ -168,10 +170,10 @@ def _top_bottom(df: DataFrame, key: str, val: str, exclude: str | None = None):
 
 def customer_ltv(shoppers: DataFrame, orders: DataFrame, order_values: DataFrame, by: str = "age_group",
                  gain_share: float = 0.2) -> DataFrame:
-    ltv = _with_all_group(customer_ltv_values(shoppers, orders, order_values), by)
+    ltv = _with_all_group(cut_lineage(customer_ltv_values(shoppers, orders, order_values)), by)
     groups = (ltv.groupBy("grp").agg(F.count(F.lit(1)).alias("n_customers"),
-                                     F.avg(F.col("ltv").cast("double")).alias("mean_ltv"),
-                                     F.percentile(F.col("ltv").cast("double"), 0.5).alias("median_ltv")))
+                                     F.avg(F.col("ltv").cast("double")).alias("mean_ltv"))
+              .join(exact_quantile(ltv, ["grp"], "ltv", 0.5, "median_ltv"), "grp", "left"))
     ends = _top_bottom(groups, "grp", "mean_ltv", exclude="All")
     top = groups.select(F.col("grp").alias("top_group"), F.col("mean_ltv").alias("top_mean"),
                         F.col("n_customers").alias("top_n"))
@@ -340,12 +342,13 @@ def customer_payment_values(shoppers: DataFrame, orders: DataFrame, payments: Da
 
 def channel_ltv(shoppers: DataFrame, orders: DataFrame, payments: DataFrame, purchases: DataFrame,
                 by: str = "acquisition_channel") -> DataFrame:
-    c = customer_payment_values(shoppers, orders, payments, purchases)
+    c = cut_lineage(customer_payment_values(shoppers, orders, payments, purchases)).withColumn(by, unknown(by))
     v = F.col("ltv").cast("double")
-    per = (c.groupBy(unknown(by).alias(by))
+    per = (c.groupBy(by)
            .agg(F.count(F.lit(1)).alias("n_customers"), F.avg(v).alias("mean_ltv"),
-                F.percentile(v, 0.5).alias("median_ltv"), F.sum("ltv").cast(MONEY_SUM).alias("total_ltv"),
-                F.avg((F.col("n_orders") > 1).cast("double")).alias("repeat_rate")))
+                F.sum("ltv").cast(MONEY_SUM).alias("total_ltv"),
+                F.avg((F.col("n_orders") > 1).cast("double")).alias("repeat_rate"))
+           .join(exact_quantile(c, [by], "ltv", 0.5, "median_ltv"), by, "left"))
     buyers = c.where(F.col("ltv") > 0).agg(F.avg(v).alias("buyer_mean_ltv"))
     allw = Window.partitionBy()
     hi_ltv = F.col("mean_ltv") >= F.percentile("mean_ltv", 0.5).over(allw)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+from pyspark import StorageLevel
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: AQE for runtime re-planning and skew splits,
@@ -53,6 +54,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def cut_lineage(df):
-    """Reliable checkpoint of ``df`` into the shared checkpoint folder."""
+    """Reliable checkpoint of ``df`` into the shared checkpoint folder.
+
+    A reliable checkpoint writes its files in a second job over the plan, so
+    the frame is persisted for the duration: the plan runs once, the write
+    reads the cached blocks, and the cache is released once the files exist.
+    """
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
