@@ -110,31 +110,39 @@ FROM shoppers s LEFT JOIN cnt USING (customer_id) GROUP BY 1"""
 def inter_order_gaps(orders: DataFrame, bins: int = 50, cap: int = 365) -> DataFrame:
     """Pooled gap statistics and an equal-width histogram of capped gaps.
 
-    Gaps are day counts, so the exact percentiles hold at most a few thousand
-    distinct values however many customers there are.
+    Orders are first counted per (customer, order day). A day with m orders
+    contributes m - 1 zero gaps and one gap to the customer's previous order
+    day, so the window runs over distinct order days (bounded by the
+    calendar), however many orders one customer places. Gaps are day counts,
+    so the weighted exact percentiles hold at most a few thousand distinct
+    values.
     """
     w = Window.partitionBy("customer_id").orderBy("order_date")
-    gaps = (orders.where(F.col("customer_id").isNotNull())
-            .select("customer_id", "order_date")
-            .withColumn("gap", F.datediff("order_date", F.lag("order_date").over(w)))
-            .where(F.col("gap").isNotNull())
+    days = (orders.where(F.col("customer_id").isNotNull())
+            .groupBy("customer_id", "order_date").agg(F.count(F.lit(1)).alias("m"))
+            .withColumn("prev", F.lag("order_date").over(w)))
+    parts = F.array(F.struct(F.lit(0).alias("gap"), (F.col("m") - 1).alias("w")),
+                    F.struct(F.datediff("order_date", "prev").alias("gap"),
+                             F.when(F.col("prev").isNotNull(), F.lit(1)).otherwise(F.lit(0)).cast("bigint").alias("w")))
+    gaps = (days.select(F.explode(parts).alias("g")).select("g.gap", "g.w").where(F.col("w") > 0)
+            .groupBy("gap").agg(F.sum("w").alias("w"))
             .withColumn("capped", F.least(F.col("gap"), F.lit(cap)).cast("double")))
-    stats = gaps.agg(F.count(F.lit(1)).alias("n_gaps"),
-                     F.percentile("gap", 0.5).alias("median"),
-                     F.percentile("gap", 0.75).alias("p75"),
-                     F.percentile("gap", 0.9).alias("p90"),
+    stats = gaps.agg(F.sum("w").alias("n_gaps"),
+                     F.percentile("gap", 0.5, F.col("w")).alias("median"),
+                     F.percentile("gap", 0.75, F.col("w")).alias("p75"),
+                     F.percentile("gap", 0.9, F.col("w")).alias("p90"),
                      F.min("capped").alias("lo0"), F.max("capped").alias("hi0"))
     width = (F.col("hi0") - F.col("lo0")) / F.lit(float(bins))
     binned = (gaps.crossJoin(F.broadcast(stats.select("lo0", "hi0")))
               .withColumn("bin", F.when(F.col("hi0") == F.col("lo0"), F.lit(0)).otherwise(
                   F.least(F.floor((F.col("capped") - F.col("lo0")) / width), F.lit(bins - 1))).cast("int"))
-              .groupBy("bin").agg(F.count(F.lit(1)).alias("n_in_bin")))
+              .groupBy("bin").agg(F.sum("w").alias("n_in_bin")))
     spine = stats.select("*", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
     return (spine.join(binned, "bin", "left")
             .select("bin", (F.col("lo0") + F.col("bin") * width).alias("lo"),
                     (F.col("lo0") + (F.col("bin") + 1) * width).alias("hi"),
                     F.coalesce("n_in_bin", F.lit(0)).cast("bigint").alias("n_in_bin"),
-                    "n_gaps", "median", "p75", "p90"))
+                    F.col("n_gaps").cast("bigint").alias("n_gaps"), "median", "p75", "p90"))
 
 
 INTER_ORDER_GAPS_SQL = "WITH " + CURRENT_ORDERS + """,
