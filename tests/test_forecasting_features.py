@@ -149,3 +149,25 @@ def test_project_web_traffic_brute_force(spark, small_root):
                 v = mm.loc[d.month].to_numpy()
             known[d] = v
             np.testing.assert_allclose(got.loc[(store, d)][list(X.TRAFFIC_VALUES)].to_numpy(float), v.astype(float))
+
+
+def test_ks_statistics_across_partitions_equals_brute_force(spark):
+    # One heavy feature spread over many range partitions, one small, one with an empty sample.
+    rng = np.random.default_rng(3)
+    samples = {"heavy": (rng.integers(0, 5000, 20000), rng.integers(200, 5200, 15000)),
+               "small": (np.array([1, 2, 2, 3]), np.array([2, 3, 3, 4, 9])),
+               "one_sided": (np.array([1, 1, 2]), np.array([], dtype=int))}
+    rows = []
+    for f, (a, b) in samples.items():
+        va, ca = np.unique(a, return_counts=True)
+        vb, cb = np.unique(b, return_counts=True)
+        for v in np.union1d(va, vb):
+            rows.append((f, float(v), int(ca[va == v].sum()), int(cb[vb == v].sum())))
+    counts = spark.createDataFrame(rows, "feature string, v double, a bigint, b bigint").repartition(7)
+    got = {r.feature: r for r in M.ks_statistics(counts).collect()}
+    for f, (a, b) in samples.items():
+        assert got[f].n_train == len(a) and got[f].n_test == len(b)
+        if len(a) and len(b):
+            grid = np.union1d(a, b)
+            brute = max(abs((a <= x).mean() - (b <= x).mean()) for x in grid)
+            assert abs(got[f].statistic - brute) < 1e-12, f

@@ -4,17 +4,21 @@ blends, the ramp scale, cost from margin ratios and feature drift.
 Metrics are single-pass aggregates per key. The Kolmogorov-Smirnov
 statistic is computed without collecting samples: values are counted per
 (feature, value) and sample, and the two empirical distribution functions
-are running sums over the distinct values of each feature.
+are running sums over the distinct values of each feature, computed across
+range partitions so that no feature has to fit in one task.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.stats import ks_p_value
+from ..session import cut_lineage
 from .covariates import horizon_dates
 from .sql_common import DAILY
 
@@ -147,6 +151,49 @@ SELECT store_id, CAST(year(date) AS INT) AS year, count(*) AS n_days, avg(base)
        min(base * scale) AS min_scaled, max(base * scale) AS max_scaled FROM rs GROUP BY 1, 2"""
 
 
+def _largest_cdf_gap(batches):
+    """Per feature in one sorted partition: the largest |F_a - F_b| after each distinct value."""
+    state = {}
+    for pdf in batches:
+        for f, g in pdf.groupby("feature", sort=False):
+            st = state.get(f) or [float(g["oa"].iloc[0]), float(g["ob"].iloc[0]), 0.0,
+                                  float(g["na"].iloc[0]), float(g["nb"].iloc[0])]
+            ca = st[0] + g["a"].to_numpy(dtype="float64").cumsum()
+            cb = st[1] + g["b"].to_numpy(dtype="float64").cumsum()
+            if st[3] > 0 and st[4] > 0:
+                st[2] = max(st[2], float(np.abs(ca / st[3] - cb / st[4]).max()))
+            st[0], st[1] = float(ca[-1]), float(cb[-1])
+            state[f] = st
+    yield pd.DataFrame({"feature": list(state), "d": [v[2] for v in state.values()]}, columns=["feature", "d"])
+
+
+def ks_statistics(counts: DataFrame) -> DataFrame:
+    """KS statistic per feature from (feature, v, a, b) counts of distinct values in two samples.
+
+    The distribution functions are prefix sums in value order. A window per
+    feature would put every distinct value of a feature in one task, so the
+    counts are range-partitioned on (feature, v), sorted and checkpointed; a
+    heavy feature then spans many partitions. Each partition's totals give
+    its starting offsets (a table of at most partitions + features rows,
+    broadcast), and one pass over the sorted partitions finds the largest
+    gap. Returns feature, n_train, n_test, statistic.
+    """
+    s = cut_lineage(counts.repartitionByRange("feature", "v").sortWithinPartitions("feature", "v")).withColumn(
+        "pid", F.spark_partition_id())
+    tot = s.groupBy("feature", "pid").agg(F.sum("a").alias("pa"), F.sum("b").alias("pb"))
+    before = Window.partitionBy("feature").orderBy("pid").rowsBetween(Window.unboundedPreceding, -1)
+    allf = Window.partitionBy("feature")
+    off = tot.select("feature", "pid", F.coalesce(F.sum("pa").over(before), F.lit(0)).alias("oa"),
+                     F.coalesce(F.sum("pb").over(before), F.lit(0)).alias("ob"),
+                     F.sum("pa").over(allf).alias("na"), F.sum("pb").over(allf).alias("nb"))
+    joined = s.join(F.broadcast(off), ["feature", "pid"]).sortWithinPartitions("feature", "v")
+    gaps = (joined.select("feature", "v", "a", "b", "oa", "ob", "na", "nb")
+            .mapInPandas(_largest_cdf_gap, "feature string, d double")
+            .groupBy("feature").agg(F.max("d").alias("statistic")))
+    sizes = off.groupBy("feature").agg(F.max("na").alias("n_train"), F.max("nb").alias("n_test"))
+    return sizes.join(gaps, "feature")
+
+
 def feature_drift_ks(matrix: DataFrame, features, alpha: float = 0.05, lookback: int = 365) -> DataFrame:
     """Two-sample KS per feature: the year before the last year against the last year."""
     last = matrix.agg(F.max("date").alias("L"))
@@ -159,12 +206,7 @@ def feature_drift_ks(matrix: DataFrame, features, alpha: float = 0.05, lookback:
             .select("sample", "p.feature", "p.v").where(F.col("v").isNotNull() & ~F.isnan("v")))
     counts = long.groupBy("feature", "v").agg(F.count_if(F.col("sample") == "train").alias("a"),
                                               F.count_if(F.col("sample") == "test").alias("b"))
-    w = Window.partitionBy("feature").orderBy("v")
-    allf = Window.partitionBy("feature")
-    cdf = (counts.withColumn("na", F.sum("a").over(allf)).withColumn("nb", F.sum("b").over(allf))
-           .withColumn("d", F.abs(F.sum("a").over(w) / F.col("na") - F.sum("b").over(w) / F.col("nb"))))
-    st = (cdf.groupBy("feature").agg(F.max("na").alias("n_train"), F.max("nb").alias("n_test"), F.max("d").alias("statistic"))
-          .where((F.col("n_train") > 0) & (F.col("n_test") > 0)))
+    st = ks_statistics(counts).where((F.col("n_train") > 0) & (F.col("n_test") > 0))
     n_eff = F.col("n_train") * F.col("n_test") / (F.col("n_train") + F.col("n_test"))
     st = st.withColumn("p_value", ks_p_value(F.col("statistic"), n_eff.cast("double")))
     return (st.withColumn("drifted", F.col("p_value") < alpha)
