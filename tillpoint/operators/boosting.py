@@ -148,12 +148,13 @@ def fitting_input(df: DataFrame, columns: list[str]) -> DataFrame:
     return d.coalesce(want) if want < d.rdd.getNumPartitions() else d
 
 
-def fit_many(spark: SparkSession, tasks: list, parallelism: int = 4) -> list:
-    """Runs independent fits (zero-argument callables) as concurrent Spark jobs, results in task order.
+def run_concurrently(spark: SparkSession, tasks: list, parallelism: int = 4) -> list:
+    """Runs independent Spark work (zero-argument callables) as concurrent jobs, results in task order.
 
-    Each boosting round is a chain of small jobs, so a single fit leaves most
-    of the cluster idle between them; submitting several fits at once from
-    driver threads keeps the executors busy, as a parallel cross-validator does.
+    Each boosting round or fold preparation is a chain of small jobs, so one
+    at a time leaves most of the cluster idle between them; submitting
+    several from driver threads keeps the executors busy, as a parallel
+    cross-validator does.
     """
     if parallelism <= 1 or len(tasks) <= 1:
         return [t() for t in tasks]

@@ -46,13 +46,14 @@ def fold_metrics(model, frame, features, target, valid_dates) -> DataFrame:
 def train_folds(base: DataFrame, daily: DataFrame, k: int = 5, params: dict | None = None, parallelism: int = 6):
     """Metrics per (target, fold) and the final models fitted on all complete dates (fold 0).
 
-    Every fold's training frame is prepared first; the (fold, target) fits
-    are independent and run ``parallelism`` at a time.
+    The folds' training frames are prepared, then the (fold, target) models
+    fitted; both are independent across folds and run ``parallelism`` at a time.
     """
-    splits = positions(base).persist()
+    spark = base.sparkSession
+    splits = cut_lineage(positions(base))
     all_dates = splits.select("date").distinct()
-    folds = []
-    for fold in range(0, k + 1):
+
+    def prepare(fold):
         if fold == 0:
             train_dates, valid_dates = all_dates, None
         else:
@@ -60,11 +61,13 @@ def train_folds(base: DataFrame, daily: DataFrame, k: int = 5, params: dict | No
             valid_dates = splits.where((F.col("fold") == fold) & (F.col("role") == "valid")).select("date")
         frame, means, coefs = fold_frame(base, daily, train_dates)
         train = cut_lineage(frame.join(F.broadcast(train_dates), "date", "left_semi"))
-        folds.append(dict(fold=fold, frame=frame, features=MX.feature_columns(frame), train=train,
-                          n_train=train.count(), valid_dates=valid_dates, means=means, coefs=coefs))
+        return dict(fold=fold, frame=frame, features=MX.feature_columns(frame), train=train,
+                    n_train=train.count(), valid_dates=valid_dates, means=means, coefs=coefs)
+
+    folds = B.run_concurrently(spark, [lambda fold=fold: prepare(fold) for fold in range(0, k + 1)], parallelism)
     jobs = [(f, target) for f in folds for target in TARGETS]
-    fitted = B.fit_many(base.sparkSession, [lambda f=f, target=target: B.fit_gbt(f["train"], f["features"], target, params)
-                         for f, target in jobs], parallelism)
+    fitted = B.run_concurrently(spark, [lambda f=f, target=target: B.fit_gbt(f["train"], f["features"], target, params)
+                                        for f, target in jobs], parallelism)
     results = []
     for (f, target), model in zip(jobs, fitted):
         if f["valid_dates"] is None:
@@ -97,7 +100,7 @@ def holdout(base: DataFrame, daily: DataFrame, n_holdout: int = 180, params: dic
                          F.lag(F.col("cogs").cast("double"), 7).over(w).alias("naive_cogs"))
     test = frame.join(F.broadcast(hold), "date", "left_semi").join(naive, ["store_id", "date"], "left")
     parts = []
-    models = B.fit_many(base.sparkSession, [lambda target=target: B.fit_gbt(train, features, target, params) for target in TARGETS],
+    models = B.run_concurrently(base.sparkSession, [lambda target=target: B.fit_gbt(train, features, target, params) for target in TARGETS],
                         len(TARGETS))
     for target, model in zip(TARGETS, models):
         pred = B.predict(model, test, features).select("date", F.col(target).cast("double").alias("actual"),

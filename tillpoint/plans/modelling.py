@@ -61,7 +61,7 @@ def ensure_bundle(spark, root):
         frame, means, coefs = TR.fold_frame(base, daily, all_dates)
         features = MX.feature_columns(frame)
         train = cut_lineage(frame.join(F.broadcast(all_dates), "date", "left_semi"))
-        fitted = B.fit_many(spark, [lambda tg=tg: B.fit_gbt(train, features, tg) for tg in TR.TARGETS], len(TR.TARGETS))
+        fitted = B.run_concurrently(spark, [lambda tg=tg: B.fit_gbt(train, features, tg) for tg in TR.TARGETS], len(TR.TARGETS))
         models = dict(zip(TR.TARGETS, fitted))
         B.save_bundle(spark, path, models, features, means, coefs)
     return path
