@@ -15,6 +15,8 @@ least one piece. Special tokens spelled out in a text are ordinary text.
 from __future__ import annotations
 
 import os
+import re
+from array import array
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 
@@ -28,44 +30,59 @@ from tillpoint.llm.text import stored
 
 WINDOW = 1024
 OPEN_WINDOWS = 64
-CACHED_WORDS = 400_000
+CACHED_WORDS = 600_000
 _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, leftover boolean, ids binary"
 _tokenizers: dict[str, WordCache] = {}
 
 
 class WordCache:
-    """Encodes texts word by word, remembering the ids of the first ``CACHED_WORDS`` words it meets.
+    """Encodes texts word by word, remembering the ids of up to ``CACHED_WORDS`` words.
 
     Byte-level vocabularies split a text before every single space between two
-    other characters, so such texts may be cut there without changing an id.
-    Texts with other white space next to a space are encoded whole.
+    other characters, and between a letter and ASCII punctuation or a digit, so
+    texts may be cut there without changing an id. Texts with white space next to
+    a space, or other white space than spaces and line feeds, are encoded whole.
     """
 
+    _OTHER_SPACE = re.compile(r"[^\S \n]")
+    _LETTERS_FIRST = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([!-@\[-`{-~].*)", re.DOTALL)
+
     def __init__(self, spec: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.encode_special_tokens = True
+        #: Ids of words that follow a space, and of parts of such words.
         self.ids: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+
+    def _learn(self, words: list[str]) -> None:
+        cut = [found.groups() if (found := self._LETTERS_FIRST.fullmatch(" " + w)) else (" " + w,) for w in words]
+        new = list({part for parts in cut for part in parts}.difference(self.parts))
+        self.parts.update(zip(new, self._encode(new)))
+        self.ids.update((w, b"".join([self.parts[part] for part in parts])) for w, parts in zip(words, cut))
+
+    def _single_spaced(self, text: str) -> bool:
+        return not (text.startswith(" ") or text.endswith(" ") or "  " in text or " \n" in text or "\n " in text
+                    or self._OTHER_SPACE.search(text))
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        cut: list[list[str]] = []
+        out, cut = [], []
         for text in texts:
-            words = text.split(" ")
-            if len(words) > 1 and any(not w or w[0].isspace() or w[-1].isspace() for w in words):
-                cut.append([text])
-            else:
-                cut.append(words[:1] + [" " + w for w in words[1:]])
-        known = self.ids
-        missing = list({w for words in cut for w in words if w not in known})
-        new = dict(zip(missing, self._encode(missing)))
-        if len(known) < CACHED_WORDS:
-            known.update((w, ids) for w, ids in new.items() if len(w) < 40)
-        return [b"".join([known.get(w) or new.get(w, b"") for w in words]) for words in cut]
+            first, *words = text.split(" ") if self._single_spaced(text) else [text]
+            out.append(first)
+            cut.append(words)
+        self._learn(list(set().union(*cut).difference(self.ids)))
+        encoded = [first + b"".join(map(self.ids.__getitem__, words)) for first, words in zip(self._encode(out), cut)]
+        # The words met first are the frequent ones; later ones are forgotten again.
+        for known in (self.ids, self.parts):
+            while len(known) > CACHED_WORDS:
+                known.popitem()
+        return encoded
 
 
 def _tokenizer(spec: str) -> WordCache:
@@ -143,8 +160,8 @@ def _pack(spec, end_id: int, window: int, open_windows: int):
         tokenizer, state = _tokenizer(spec.value), OpenWindows(window, open_windows)
         number, rows = TaskContext.get().partitionId() << 36, []
         for batch in batches:
-            for first in range(0, batch.num_rows, 256):
-                part = batch.slice(first, 256)
+            for first in range(0, batch.num_rows, 1024):
+                part = batch.slice(first, 1024)
                 texts = [t or "" for t in part.column(1).to_pylist()]
                 for doc, ids in zip(part.column(0).to_pylist(), tokenizer.encode(texts)):
                     ids += end
