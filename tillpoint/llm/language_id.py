@@ -96,6 +96,7 @@ def train(samples: dict[str, str]) -> LanguageModel:
         # Where a phrase can't go on, the next one begins with the same character.
         fresh = np.where(table[0] < 0, 0, table[0])
         table = np.where(table >= 0, (table + offset) * 2, (fresh + offset) * 2 + 1)
+        table[0] |= 1
         tables.append(table.astype(np.int32))
         start.append(offset)
         offset += len(follow)
@@ -127,7 +128,7 @@ def phrase_counts(model: LanguageModel, texts: list[str]) -> np.ndarray:
         running = np.searchsorted(-left, -np.arange(left[0]), "left")
         for k, start in enumerate(model.start):
             state = np.full(len(own), start * ALPHABET, np.int64)
-            phrases = np.ones(len(own), np.int64)
+            phrases = np.zeros(len(own), np.int64)
             for i, n in enumerate(running):
                 step = model.steps[state[:n] + symbols[first[:n] + i]]
                 phrases[:n] += step & 1
