@@ -226,7 +226,7 @@ def cohort_retention(orders: DataFrame) -> DataFrame:
     """Share of each monthly first-order cohort active in each later calendar month."""
     active = (orders.where(F.col("customer_id").isNotNull())
               .select("customer_id", first_of_month("order_date").alias("month"))
-              .repartition("customer_id").distinct())
+              .distinct())
     first = active.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
     cells = (active.join(first, "customer_id")
              .withColumn("period", F.months_between("month", "cohort_month").cast("int"))

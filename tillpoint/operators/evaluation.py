@@ -128,7 +128,7 @@ def cost_ratios(daily: DataFrame, keys=("store_id",)) -> DataFrame:
 
 
 def cogs_from_margin(forecast: DataFrame, ratios: DataFrame, value: str = "scaled", keys=("store_id",)) -> DataFrame:
-    f = forecast.withColumn("month", F.month("date").cast("int")).join(F.broadcast(ratios), [*keys, "month"], "left")
+    f = forecast.withColumn("month", F.month("date").cast("int")).join(ratios, [*keys, "month"], "left")
     cogs = F.greatest(F.lit(0.0), F.col(value) * F.col("ratio"))
     return f.select(*keys, "date", F.col(value).alias("revenue"), "ratio", F.when(F.col("ratio").isNotNull(), cogs).alias("cogs"))
 

@@ -117,6 +117,8 @@ def recursive_forecast(spark: SparkSession, nodes: pd.DataFrame, features: list[
     ``history`` holds (store_id, date, y); ``future`` holds (store_id, date)
     and every feature that does not depend on the series itself.
     """
+    if mode != "absolute":
+        raise ValueError(f"unknown forecast mode: {mode}")
     missing = [c for c in features if c not in set(history_features()) and c not in future.columns]
     if missing:
         raise ValueError(f"horizon rows lack features: {missing}")

@@ -24,12 +24,13 @@ from ..operators import promotions as P
 from ..operators import seasonal as SE
 from ..operators import training as TR
 from ..session import checkpoint_dir, cut_lineage
+from ..sources import storage
 from . import context
 from .forecasting import horizon_covariates
 
 
 def bundle_path(spark, root: str) -> str:
-    tag = hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:12]
+    tag = hashlib.sha1(storage.qualified(spark, root).encode()).hexdigest()[:12]
     return os.path.join(checkpoint_dir(spark), "tillpoint", "models", tag)
 
 
@@ -148,7 +149,7 @@ def recursive_revenue_forecast(spark, root, out: str | None = None):
     ratios = M.cost_ratios(daily)
     overall = daily.groupBy("store_id").agg(
         F.try_divide(F.sum("cogs").cast("double"), F.sum("revenue").cast("double")).alias("overall"))
-    priced = M.cogs_from_margin(scaled, ratios).join(F.broadcast(overall), "store_id", "left")
+    priced = M.cogs_from_margin(scaled, ratios).join(overall, "store_id", "left")
     result = cut_lineage(priced.select(
         F.col("store_id").cast("bigint").alias("store_id"), "date", "revenue",
         F.greatest(F.lit(0.0), F.coalesce("cogs", F.col("revenue") * F.col("overall"), F.lit(0.0))).alias("cogs")))

@@ -10,6 +10,7 @@ from ..operators import quality as Q
 from ..operators import sales as S
 from ..operators.prep import order_values as order_values_op
 from ..session import checkpoint_dir
+from ..sources import storage
 from ..sources.ingest import raw_table_ingest as ingest_op
 from ..sources.schemas import TABLE_NAMES
 from . import context
@@ -17,7 +18,7 @@ from . import context
 
 def _scratch(spark, root: str, what: str) -> str:
     """A folder in the shared checkpoint area, fixed for a given source root."""
-    tag = hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:12]
+    tag = hashlib.sha1(storage.qualified(spark, root).encode()).hexdigest()[:12]
     return os.path.join(checkpoint_dir(spark), "tillpoint", what, tag)
 
 
@@ -107,5 +108,8 @@ def date_gaps(spark, root):
 
 
 def data_quality_audit(spark, root):
+    """Writes the findings table to the shared folder and returns the stored rows."""
     t, _ = context(spark, root)
-    return Q.data_quality_audit({n: t[n] for n in TABLE_NAMES})
+    out = _scratch(spark, root, "data_quality_findings")
+    Q.data_quality_audit({n: t[n] for n in TABLE_NAMES}).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)

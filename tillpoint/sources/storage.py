@@ -26,6 +26,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and full folder, the same from any working directory."""
+    fs, p, _ = _fs(spark, path)
+    return fs.makeQualified(p).toString()
+
+
 def committed(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to ``path`` completed (its _SUCCESS marker exists)."""
     fs, p, jvm = _fs(spark, path)
