@@ -135,7 +135,8 @@ def components(links: DataFrame) -> DataFrame:
         roots = stored(roots)
         moved = left.join(step, left["a"] == step["from"]).select(F.col("to").alias("a"), "b")
         moved = moved.join(step, moved["b"] == step["from"]).select("a", F.col("to").alias("b"))
-        left = stored(moved.where("a <> b").distinct())
+        # Links never become more, so repeated ones may stay; removing them would cost a shuffle a round.
+        left = stored(moved.where("a <> b"))
     return left.select(F.col("a").alias("node"), F.col("b").alias("root")) if roots is None else roots
 
 
@@ -182,8 +183,12 @@ def duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
     root_of = lambda side: roots.select(F.col("node").alias(side), F.col("root").alias(f"{side}_root"))
     apart = (pairs.join(root_of("a"), "a", "left").join(root_of("b"), "b", "left")
              .where(F.coalesce("a_root", "a") != F.coalesce("b_root", "b")))
-    roots = components(links.unionByName(verified(apart)))
+    # The classes found so far are the nodes of the second search, so it sees only the links between them.
+    between = (verified(apart).join(root_of("a"), "a", "left").join(root_of("b"), "b", "left")
+               .select(F.coalesce("a_root", "a").alias("a"), F.coalesce("b_root", "b").alias("b")))
+    merged = components(between).select(F.col("node").alias("old"), F.col("root").alias("new"))
     classed = sketched.select("doc_id", "node").join(roots, "node", "left").select("doc_id", F.coalesce("root", "node").alias("root"))
+    classed = classed.join(merged, classed["root"] == merged["old"], "left").select("doc_id", F.coalesce("new", "root").alias("root"))
     return classed.join(classed.groupBy("root").agg(F.min("doc_id").alias("class_id")), "root").select("doc_id", "class_id")
 
 
