@@ -38,6 +38,7 @@ REGISTERS = 128
 ROWS_PER_BAND = 4
 #: Pairs whose registers agree less than this are dropped before verification; 0.8 is over five deviations away.
 LEAST_ESTIMATE = 0.6
+LINKS_PER_FILE = 500_000
 _SKETCH = T.StructType().add("node", T.LongType()).add("registers", T.BinaryType()).add("bands", T.ArrayType(T.LongType()))
 
 
@@ -122,12 +123,15 @@ def components(links: DataFrame) -> DataFrame:
 
     Each round moves every node to its smallest neighbour and keeps the links
     between the nodes that are left, so a few rounds do and no component is
-    ever gathered in one place.
+    ever gathered in one place. Rounds write as many files as their links need:
+    the late ones hold few, and a task for each shuffle partition would cost
+    more than its rows.
     """
     roots, left = None, stored(links.where("a <> b").select("a", "b"))
-    while not left.isEmpty():
+    while n_links := left.count():
+        files = -(-n_links // LINKS_PER_FILE)
         both = left.unionByName(left.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        step = stored(both.groupBy("a").agg(F.min("b").alias("near")).select(F.col("a").alias("from"), F.least("a", "near").alias("to")))
+        step = stored(both.groupBy("a").agg(F.min("b").alias("near")).select(F.col("a").alias("from"), F.least("a", "near").alias("to")).coalesce(files))
         if roots is None:
             roots = step.select(F.col("from").alias("node"), F.col("to").alias("root"))
         else:
@@ -136,7 +140,7 @@ def components(links: DataFrame) -> DataFrame:
         moved = left.join(step, left["a"] == step["from"]).select(F.col("to").alias("a"), "b")
         moved = moved.join(step, moved["b"] == step["from"]).select("a", F.col("to").alias("b"))
         # Links never become more, so repeated ones may stay; removing them would cost a shuffle a round.
-        left = stored(moved.where("a <> b"))
+        left = stored(moved.where("a <> b").coalesce(files))
     return left.select(F.col("a").alias("node"), F.col("b").alias("root")) if roots is None else roots
 
 
