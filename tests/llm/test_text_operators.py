@@ -54,6 +54,16 @@ def test_near_duplicate_classes_match_all_pairs(spark, docs, empty):
     assert near_dedup.duplicate_classes(empty.select("doc_id", "text")).count() == 0
 
 
+def test_copies_inside_a_template_family_are_found(spark):
+    # Made-up forms: one template, a part that two forms share, and a part of their own.
+    part = lambda name, n: " ".join(f"{name}w{i}" for i in range(n))
+    rows = [(i, f"{part('t', 350)} {part(f'pair{i // 2}', 15)} {part(f'own{i}', 35)}") for i in range(1200)]
+    assert brute.shingle_jaccard(rows[0][1], rows[1][1]) > 0.8 > 0.78 > brute.shingle_jaccard(rows[0][1], rows[2][1])
+    frame = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = dict(near_dedup.duplicate_classes(frame).collect())
+    assert sum(got[i] != i - i % 2 for i, _ in rows) == 0
+
+
 def test_prob_minhash_estimates_probability_jaccard():
     rng = np.random.default_rng(1)
     elements = rng.integers(1, 1 << 62, 300).astype(np.uint64)

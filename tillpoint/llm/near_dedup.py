@@ -6,12 +6,17 @@ a register keeps the shingle that came first, and a shingle stops sending once
 its next arrival is later than all registers. Two documents agree on a register
 with probability equal to their probability Jaccard similarity.
 
-Documents that agree on a band of registers become candidates. A band's bucket
-may hold a large group, so its members aren't paired with each other but with
-two members that the band picks at random; over all bands that makes many
-centres per group, while pairs stay linear in the documents. Pairs are verified
-on their whole texts: they are linked when at least 80% of their distinct
-shingles are common. Linked documents form classes.
+Documents that agree on a band of registers become candidates. Each bucket of a
+band pairs its members with two of them that it picks at random, which compares
+all members of a bucket of three. Pairs are verified on their whole texts: they
+are linked when at least 80% of their distinct shingles are common. Linked
+documents form classes.
+
+Texts made from one template fill large buckets without being near-duplicates,
+and two copies among them may never meet. So the members of larger buckets that
+still hold several classes are searched again by every shingle they have. A
+shingle's holders are divided by more and more registers until at most three are
+left together or all of them are in one class. Pairs stay linear in the texts.
 
 Documents with the same set of shingles, exact copies among them, are one node
 from the start. Texts of fewer than five words are one shingle; texts without
@@ -38,6 +43,10 @@ REGISTERS = 128
 ROWS_PER_BAND = 4
 #: Pairs whose registers agree less than this are dropped before verification; 0.8 is over five deviations away.
 LEAST_ESTIMATE = 0.6
+#: Members of a bucket that are all compared when each is paired with two of them.
+FEW = 3
+#: Registers that divide a shingle's holders, one step after another; the last step takes all.
+DIVISIONS = (2, 4, 8, 16, REGISTERS)
 LINKS_PER_FILE = 500_000
 _SKETCH = T.StructType().add("node", T.LongType()).add("registers", T.BinaryType()).add("bands", T.ArrayType(T.LongType()))
 
@@ -144,14 +153,44 @@ def components(links: DataFrame) -> DataFrame:
     return left.select(F.col("a").alias("node"), F.col("b").alias("root")) if roots is None else roots
 
 
-def _candidates(nodes: DataFrame) -> DataFrame:
-    """Distinct pairs (a, b, estimate) of nodes that share a band with a centre."""
-    members = nodes.select("node", F.explode("bands").alias("band"))
-    # XOR with the band's hash orders its members at random and gives the chosen ones back.
-    mixed = F.col("node").bitwiseXOR(F.col("band"))
-    buckets = members.groupBy("band").agg(F.min(mixed).alias("low"), F.max(mixed).alias("high")).where("low <> high")
-    centres = F.explode(F.array(F.col("low").bitwiseXOR(F.col("band")), F.col("high").bitwiseXOR(F.col("band"))))
-    pairs = members.join(buckets, "band").select("node", centres.alias("centre")).where("node <> centre")
+@F.arrow_udf(T.ArrayType(T.LongType()))
+def _distinct_shingles(texts: pa.Array) -> pa.Array:
+    return pa.array([np.unique(found).view(np.int64) for found in shingle_sets(texts)], pa.list_(pa.int64()))
+
+
+def _divided(n_registers: int):
+    """UDF: buckets of a node and its registers to smaller buckets, by registers that each bucket picks itself."""
+
+    @F.arrow_udf(T.ArrayType(T.LongType()))
+    def divided(buckets: pa.Array, registers: pa.Array) -> pa.Array:
+        own = np.frombuffer(b"".join(registers.to_pylist()), np.uint8).reshape(-1, REGISTERS)
+        sizes = buckets.value_lengths().to_numpy(zero_copy_only=False)
+        row = np.repeat(np.arange(len(own)), sizes)
+        key = mix(buckets.flatten().to_numpy(zero_copy_only=False).view(np.uint64) + np.uint64(n_registers))
+        # An odd stride visits every register once.
+        at, stride = key >> np.uint64(32), key | np.uint64(1)
+        for _ in range(n_registers):
+            key = mix(key * np.uint64(0x9E3779B97F4A7C15) + own[row, (at % np.uint64(REGISTERS)).astype(np.int64)])
+            at = at + stride
+        return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), pa.array(key.view(np.int64)))
+
+    return divided
+
+
+def _shared_buckets(members: DataFrame) -> DataFrame:
+    """``members`` (node, root, bucket) of buckets that hold several roots, with the bucket's size and two centres."""
+    # XOR with the bucket's hash orders its members at random and gives the chosen ones back.
+    mixed = F.col("node").bitwiseXOR(F.col("bucket"))
+    buckets = members.groupBy("bucket").agg(
+        F.min(mixed).alias("low"), F.max(mixed).alias("high"), F.count("*").alias("size"),
+        F.min("root").alias("least"), F.max("root").alias("most")).where("least <> most")
+    centres = F.array(*(F.col(c).bitwiseXOR(F.col("bucket")) for c in ("low", "high")))
+    return stored(members.join(buckets, "bucket").select("node", "root", "bucket", "size", centres.alias("centres")))
+
+
+def _candidates(shared: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Distinct pairs (a, b, estimate) of the members of ``shared`` and their buckets' centres."""
+    pairs = shared.select("node", F.explode("centres").alias("centre")).where("node <> centre")
     pairs = pairs.select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
     left = nodes.select(F.col("node").alias("a"), F.col("registers").alias("left"))
     right = nodes.select(F.col("node").alias("b"), F.col("registers").alias("right"))
@@ -159,40 +198,65 @@ def _candidates(nodes: DataFrame) -> DataFrame:
         F.col("estimate") >= LEAST_ESTIMATE)
 
 
+def _candidates_by_shingle(texts: DataFrame, classes: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Candidates among ``texts`` (node, text) from the holders of each shingle."""
+    roots = texts.select("node").join(classes, "node")
+    registers = stored(roots.join(nodes, "node").select("node", "root", "registers"))
+    shared = _shared_buckets(texts.select("node", F.explode(_distinct_shingles("text")).alias("bucket")).join(registers, "node").select("node", "root", "bucket"))
+    small = shared.where(F.col("size") <= FEW)
+    for n_registers in DIVISIONS:
+        crowded = shared.where(F.col("size") > FEW)
+        if crowded.isEmpty():
+            break
+        buckets = crowded.groupBy("node").agg(F.collect_list("bucket").alias("buckets")).join(registers, "node")
+        shared = _shared_buckets(buckets.select("node", "root", F.explode(_divided(n_registers)("buckets", "registers")).alias("bucket")))
+        # Members that agree on all registers are so alike that two centres link them, however many they are.
+        small = small.unionByName(shared if n_registers == REGISTERS else shared.where(F.col("size") <= FEW))
+    return _candidates(small, nodes)
+
+
 def duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """(doc_id, class_id) for every row of ``docs`` (doc_id, text); class_id is the smallest doc_id of the class."""
     sketched = stored(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), sketch("text").alias("s")).select("doc_id", "text_hash", "s.*"))
     nodes = stored(sketched.groupBy("node").agg(
         F.min("doc_id").alias("first_id"), F.min_by("text_hash", F.coalesce("doc_id", F.lit((1 << 63) - 1))).alias("text_hash"),
         F.min("registers").alias("registers"), F.min("bands").alias("bands")))
-    pairs = stored(_candidates(nodes))
-    # Texts of the nodes in question, one each.
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node").select(
-        "node", "first_id", F.col("text_hash").alias("wanted"))
-    texts = stored(docs.join(asked, docs["doc_id"].eqNullSafe(asked["first_id"]) & (F.xxhash64(docs["text"]) == asked["wanted"]))
-                   .select("node", docs["text"]))
-
-    def verified(some: DataFrame) -> DataFrame:
-        left = texts.select(F.col("node").alias("a"), F.col("text").alias("left"))
-        right = texts.select(F.col("node").alias("b"), F.col("text").alias("right"))
-        return some.select("a", "b").join(left, "a").join(right, "b").where(jaccard("left", "right") >= similarity).select("a", "b")
 
+    def texts_of(some: DataFrame) -> DataFrame:
+        """One text for each ``node`` of ``some``."""
+        asked = some.distinct().join(nodes, "node").select("node", "first_id", F.col("text_hash").alias("wanted"))
+        found = docs.join(asked, docs["doc_id"].eqNullSafe(asked["first_id"]) & (F.xxhash64(docs["text"]) == asked["wanted"]))
+        return stored(found.select("node", docs["text"]))
+
+    def linked(pairs: DataFrame, texts: DataFrame, classes: DataFrame) -> DataFrame:
+        """``classes`` (node, root) after joining those that a verified pair connects."""
+        root_of = lambda side: classes.select(F.col("node").alias(side), F.col("root").alias(f"{side}_root"))
+        text_of = lambda side: texts.select(F.col("node").alias(side), F.col("text").alias(f"{side}_text"))
+        apart = pairs.select("a", "b").join(root_of("a"), "a").join(root_of("b"), "b").where("a_root <> b_root")
+        alike = apart.join(text_of("a"), "a").join(text_of("b"), "b").where(jaccard("a_text", "b_text") >= similarity)
+        # The classes found so far are the nodes of this search, so it sees only the links between them.
+        merged = components(alike.select(F.col("a_root").alias("a"), F.col("b_root").alias("b"))).select(
+            F.col("node").alias("old"), F.col("root").alias("new"))
+        return stored(classes.join(merged, classes["root"] == merged["old"], "left").select("node", F.coalesce("new", "root").alias("root")))
+
+    classes = nodes.select("node", F.col("node").alias("root"))
+    shared = _shared_buckets(nodes.select("node", F.col("node").alias("root"), F.explode("bands").alias("bucket")))
+    pairs = stored(_candidates(shared, nodes))
+    texts = texts_of(pairs.select(F.explode(F.array("a", "b")).alias("node")))
     # First each node's most similar partner, then only pairs that are still apart.
     ends = pairs.select("estimate", F.inline(F.array(F.struct(F.col("a").alias("node"), F.col("b").alias("other")),
                                                      F.struct(F.col("b").alias("node"), F.col("a").alias("other")))))
     nearest = ends.groupBy("node").agg(F.max_by("other", "estimate").alias("other")).select(
         F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
-    links = stored(verified(nearest))
-    roots = components(links)
-    root_of = lambda side: roots.select(F.col("node").alias(side), F.col("root").alias(f"{side}_root"))
-    apart = (pairs.join(root_of("a"), "a", "left").join(root_of("b"), "b", "left")
-             .where(F.coalesce("a_root", "a") != F.coalesce("b_root", "b")))
-    # The classes found so far are the nodes of the second search, so it sees only the links between them.
-    between = (verified(apart).join(root_of("a"), "a", "left").join(root_of("b"), "b", "left")
-               .select(F.coalesce("a_root", "a").alias("a"), F.coalesce("b_root", "b").alias("b")))
-    merged = components(between).select(F.col("node").alias("old"), F.col("root").alias("new"))
-    classed = sketched.select("doc_id", "node").join(roots, "node", "left").select("doc_id", F.coalesce("root", "node").alias("root"))
-    classed = classed.join(merged, classed["root"] == merged["old"], "left").select("doc_id", F.coalesce("new", "root").alias("root"))
+    classes = linked(pairs, texts, linked(nearest, texts, classes))
+
+    crowded = shared.where(F.col("size") > FEW).select("node", "bucket").join(classes, "node")
+    several = crowded.groupBy("bucket").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least <> most")
+    unsettled = stored(crowded.join(several, "bucket", "left_semi").select("node").distinct())
+    if not unsettled.isEmpty():
+        texts = texts_of(unsettled)
+        classes = linked(_candidates_by_shingle(texts, classes, nodes), texts, classes)
+    classed = sketched.select("doc_id", "node").join(classes, "node").select("doc_id", "root")
     return classed.join(classed.groupBy("root").agg(F.min("doc_id").alias("class_id")), "root").select("doc_id", "class_id")
 
 
