@@ -64,6 +64,16 @@ def test_copies_inside_a_template_family_are_found(spark):
     assert sum(got[i] != i - i % 2 for i, _ in rows) == 0
 
 
+def test_copies_that_repeat_a_passage_more_often_are_found(spark):
+    # Made-up texts: the second of each two has one word changed and repeats the passage twice instead of 20 times.
+    rows = []
+    for i in range(20):
+        words, passage = ([f"{kind}{i}w{k}" for k in range(n)] for kind, n in (("a", 300), ("p", 20)))
+        rows += [(2 * i, " ".join(words + passage * 20)), (2 * i + 1, " ".join(words[:150] + ["other"] + words[151:] + passage * 2))]
+    got = dict(near_dedup.duplicate_classes(spark.createDataFrame(rows, "doc_id bigint, text string")).collect())
+    assert got == {i: i - i % 2 for i, _ in rows}
+
+
 def test_prob_minhash_estimates_probability_jaccard():
     rng = np.random.default_rng(1)
     elements = rng.integers(1, 1 << 62, 300).astype(np.uint64)

@@ -1,10 +1,12 @@
 """Find near-duplicate documents with ProbMinHash, banding and verification.
 
-A document is its distribution over five-word shingles. ProbMinHash lets every
-shingle send arrivals at a rate equal to its share, each to a random register;
-a register keeps the shingle that came first, and a shingle stops sending once
-its next arrival is later than all registers. Two documents agree on a register
-with probability equal to their probability Jaccard similarity.
+A document is its set of five-word shingles, each with the same share however
+often it occurs. ProbMinHash lets every shingle send arrivals at a rate equal to
+its share, each to a random register; a register keeps the shingle that came
+first, and a shingle stops sending once its next arrival is later than all
+registers. Two documents agree on a register with probability equal to their
+probability Jaccard similarity, which for equal shares is the share of distinct
+shingles that both have: the measure that pairs are verified by.
 
 Documents that agree on a band of registers become candidates. Each bucket of a
 band pairs its members with two of them that it picks at random, which compares
@@ -93,13 +95,13 @@ def sketch(texts: pa.Array) -> pa.Array:
     nodes, registers, bands = [], [], []
     salt = np.arange(REGISTERS // ROWS_PER_BAND, dtype=np.uint64)
     for found in shingle_sets(texts):
-        elements, times = np.unique(found, return_counts=True)
+        elements = np.unique(found)
         nodes.append(int.from_bytes(hashlib.blake2b(elements.tobytes(), digest_size=8).digest(), "little", signed=True))
         if not len(elements):
             registers.append(b"")
             bands.append([])
             continue
-        owner = mix(prob_minhash(elements, times / len(found)))
+        owner = mix(prob_minhash(elements, np.full(len(elements), 1 / len(elements))))
         band = salt
         for row in owner.reshape(-1, ROWS_PER_BAND).T:
             band = mix(band * np.uint64(0x9E3779B97F4A7C15) + row)
