@@ -54,6 +54,14 @@ def test_near_duplicate_classes_match_all_pairs(spark, docs, empty):
     assert near_dedup.duplicate_classes(empty.select("doc_id", "text")).count() == 0
 
 
+def test_one_row_of_each_class_stays(spark):
+    # Made-up rows: an id with two texts, a row that occurs twice, and rows without an id.
+    texts = [" ".join(f"{kind}{i}" for i in range(40)) for kind in "abcd"]
+    rows = [(1, texts[0]), (2, texts[0]), (2, texts[1]), (3, texts[2]), (3, texts[2]), (None, texts[2]), (None, texts[3])]
+    kept = near_dedup.keep_one_per_class(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted(kept, key=lambda r: r[1]) == [(1, texts[0]), (2, texts[1]), (3, texts[2]), (None, texts[3])]
+
+
 def test_copies_inside_a_template_family_are_found(spark):
     # Made-up forms: one template, a part that two forms share, and a part of their own.
     part = lambda name, n: " ".join(f"{name}w{i}" for i in range(n))

@@ -217,8 +217,8 @@ def _candidates_by_shingle(texts: DataFrame, classes: DataFrame, nodes: DataFram
     return _candidates(small, nodes)
 
 
-def duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """(doc_id, class_id) for every row of ``docs`` (doc_id, text); class_id is the smallest doc_id of the class."""
+def _rooted(docs: DataFrame, similarity: float) -> DataFrame:
+    """(doc_id, text_hash, root) for every row of ``docs`` (doc_id, text); rows of one class share their root."""
     sketched = stored(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), sketch("text").alias("s")).select("doc_id", "text_hash", "s.*"))
     nodes = stored(sketched.groupBy("node").agg(
         F.min("doc_id").alias("first_id"), F.min_by("text_hash", F.coalesce("doc_id", F.lit((1 << 63) - 1))).alias("text_hash"),
@@ -258,18 +258,27 @@ def duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
     if not unsettled.isEmpty():
         texts = texts_of(unsettled)
         classes = linked(_candidates_by_shingle(texts, classes, nodes), texts, classes)
-    classed = sketched.select("doc_id", "node").join(classes, "node").select("doc_id", "root")
+    return sketched.select("doc_id", "text_hash", "node").join(classes, "node").select("doc_id", "text_hash", "root")
+
+
+def duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """(doc_id, class_id) for every row of ``docs`` (doc_id, text); class_id is the smallest doc_id of the class."""
+    classed = _rooted(docs, similarity)
     return classed.join(classed.groupBy("root").agg(F.min("doc_id").alias("class_id")), "root").select("doc_id", "class_id")
 
 
 def keep_one_per_class(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """The document with the smallest doc_id of each class, with the columns of ``docs``.
+    """One row of each class, that with the smallest doc_id, with the columns of ``docs``.
 
-    Rows without a doc_id can't be told apart and stay.
+    Rows are told apart by id and text, so one that repeats an id stands or goes
+    by its own text. A row without an id stays only if its whole class has none.
     """
-    gone = duplicate_classes(docs.select("doc_id", "text"), similarity).where("doc_id <> class_id").select(
-        F.col("doc_id").alias(free_name(docs, "gone"))).distinct()
-    return docs.join(gone, docs["doc_id"] == gone[gone.columns[0]], "left_anti")
+    key = free_name(docs, "row_key")
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
+    first = _rooted(docs.select("doc_id", "text"), similarity).groupBy("root").agg(F.min(order).alias("first"))
+    kept = first.select(F.xxhash64("first.doc_id", "first.text_hash").alias(key))
+    keyed = docs.withColumn(key, F.xxhash64("doc_id", F.xxhash64("text")))
+    return keyed.join(kept, key, "left_semi").dropDuplicates([key]).drop(key)
 
 
 def near_duplicates(spark, root: str) -> DataFrame:
