@@ -226,6 +226,13 @@ def test_next_symbol_probabilities_sum_to_one(spark, docs):
     assert p[2::3].sum() == pytest.approx(1)
 
 
+def test_repeated_vectors_take_one_place(spark):
+    frame = spark.createDataFrame([(i, (1 << i) - 1) for i in range(12)], "id bigint, code bigint")
+    twice = frame.unionByName(frame)
+    got = hamming_search.nearest_codes(twice, twice.where("id = 0"), 5).orderBy("rank").collect()
+    assert [(r["rank"], r["neighbour_id"]) for r in got] == [(i, i) for i in range(1, 6)]
+
+
 def test_nearest_codes_match_a_full_scan(spark):
     rng = np.random.default_rng(3)
     codes = rng.integers(-(1 << 62), 1 << 62, 400).tolist()

@@ -75,8 +75,9 @@ def _lookups(segments: list[tuple[int, int]], radius: int):
 def nearest_codes(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """(query_id, rank, neighbour_id, distance): the ``k`` nearest other ids of every query.
 
-    Both inputs have columns id and code. A query never finds its own id.
+    Both inputs have columns id and code; repeated rows count once. A query never finds its own id.
     """
+    vectors, queries = (rows.select("id", "code").distinct() for rows in (vectors, queries))
     by_id = Window.partitionBy("code").orderBy("id")
     # A code never needs more than k + 1 of its ids; the limit applies before the shuffle.
     first_ids = vectors.where("code is not null").withColumn("nth", F.row_number().over(by_id)).where(F.col("nth") <= k + 1)
