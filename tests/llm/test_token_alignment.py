@@ -69,7 +69,7 @@ def test_alignment_matches_whole_texts(spark, monkeypatch, files, frequent, held
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id bigint, text string, row int").repartition(4)
     got, links = token_alignment.align_tokens(docs, *files, frequent=frequent)
     assert [tuple(r)[1:] for r in got.orderBy("doc_id").collect()] == plain(texts, files)
-    assert links.where("best").count() >= links.selectExpr("pair & 4294967295").distinct().count()
+    assert links.where("best").count() >= links.selectExpr("link & 4294967295").distinct().count()
 
 
 def test_repeated_rows_and_empty_tables(spark, files):

@@ -9,9 +9,9 @@ long as A's vocabulary, and only the other groups are counted pair by pair.
 
 Both tokenizers cut a text before a single space or line feed between other
 characters, so texts are read as such units, and a task aligns each distinct
-unit once. Counts of identity pairs and of the pairs that hold at least one in
-``FREQUENT`` of all links are bounded in number and sent to every task; texts
-with rarer pairs get their counts through a join.
+unit once. The links of every text are stored, so nothing is tokenised again to
+look up their counts. Pairs that hold at least one in ``FREQUENT`` of all
+links are bounded in number, and their counts are sent to every task; texts with rarer pairs get their counts through a join.
 
 Texts that are null or empty, or whose tokens don't spell the text with a space
 before it, have no tokens. Repeated rows and ids count as texts of their own.
@@ -20,9 +20,11 @@ before it, have no tokens. Repeated rows and ids count as texts of their own.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -36,11 +38,12 @@ from tillpoint.llm.text import stored
 UNITS_HELD, CHARS_HELD = 400_000, 1 << 25
 FREQUENT = 200_000
 CHUNK_CHARS = 1 << 15
-_ODD_SPACE = re.compile(r"[^\S \n]|[ \n]{2}|\A[ \n]|[ \n]\Z")
 _UNIT_START = re.compile(r"(?<=\S)(?=[ \n]\S)")
-_LINKS = "pair bigint, n bigint, identity boolean"
-_TEXTS = ("row bigint, doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_best bigint, count_sum bigint, "
-          "groups_sha256 string, rare array<bigint>")
+#: Where byte-level BPE splits a text before merging.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: A row for each text, and rows without a row number that hold counts of links: ``times`` for each of ``links``.
+_TEXTS = ("row bigint, doc_id bigint, n_a bigint, n_b bigint, n_links bigint, groups_sha256 string, links array<bigint>, "
+          "times array<bigint>")
 
 
 def byte_level_alphabet() -> dict[str, int]:
@@ -54,16 +57,19 @@ class TokenizerPair:
     """Both tokenizers, the bytes of their ids and the identity map."""
 
     def __init__(self, spec_a: str, model_b: bytes):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         import sentencepiece
-        from tokenizers import Tokenizer
-
-        self.a, self.b = Tokenizer.from_str(spec_a), sentencepiece.SentencePieceProcessor(model_proto=model_b)
-        self.a.encode_special_tokens = True
-        alphabet = byte_level_alphabet()
-        self.bytes_a = [b""] * self.a.get_vocab_size()
-        for token, i in self.a.get_vocab().items():
-            self.bytes_a[i] = bytes(map(alphabet.__getitem__, token)) if set(token) <= alphabet.keys() else token.encode()
+        import tiktoken
+
+        alphabet, vocabulary = byte_level_alphabet(), json.loads(spec_a)["model"]["vocab"]
+        ranks = {bytes(map(alphabet.__getitem__, token)): i for token, i in vocabulary.items() if alphabet.keys() >= set(token)}
+        # Its ids are in the order of the merges, so they are the ranks; special tokens stay out and are read as plain text.
+        special = {t["id"] for t in json.loads(spec_a)["added_tokens"]}
+        ranks = {token: i for token, i in ranks.items() if i not in special}
+        self.a = tiktoken.Encoding("a", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.b = sentencepiece.SentencePieceProcessor(model_proto=model_b)
+        self.bytes_a = [b""] * (max(ranks.values()) + 1)
+        for token, i in ranks.items():
+            self.bytes_a[i] = token
         ids, pieces = range(self.b.get_piece_size()), self.b.id_to_piece
         self.bytes_b = [bytes([int(pieces(i)[3:5], 16)]) if self.b.is_byte(i) else pieces(i).replace("▁", " ").encode() for i in ids]
         plain = [i for i in ids if not (self.b.is_byte(i) or self.b.is_control(i) or self.b.is_unknown(i))]
@@ -77,7 +83,7 @@ class TokenizerPair:
         """Units of the text with a space before it; a unit that starts with a single space is written without it."""
         if not self.cuts:
             return [" " + text if text[0].isspace() else text]
-        if not _ODD_SPACE.search(text):
+        if " ".join(text.split()) == text.replace("\n", " "):
             return text.replace("\n", " \n").split(" ")
         return [u[1:] if u[0] == " " and not u[1:2].isspace() else u for u in _UNIT_START.split(" " + text)]
 
@@ -95,7 +101,7 @@ class TokenizerPair:
     def _aligned(self, first: int, units: list[str]) -> Iterator[tuple]:
         # Units may follow any word, so a short one goes first: B then puts its space there.
         text = " a" + "".join(units)
-        ids_a, ids_b = self.a.encode(text, add_special_tokens=False).ids, self.b.encode(text[1:])
+        ids_a, ids_b = self.a.encode_ordinary(text), self.b.encode(text[1:])
         raw = text.encode()
         if any(b"".join(map(table.__getitem__, ids)) != raw for table, ids in ((self.bytes_a, ids_a), (self.bytes_b, ids_b))):
             if len(units) == 1:
@@ -115,17 +121,18 @@ class TokenizerPair:
 class UnitTable:
     """What a task has learned about the units it met, by unit number."""
 
-    def __init__(self, pair: TokenizerPair, counts: tuple | None = None):
-        self.pair, self.counts = pair, counts
+    def __init__(self, pair: TokenizerPair):
+        self.pair = pair
         self.clear()
 
     def clear(self) -> None:
         self.numbers: dict[str, int] = {}
         self.chars = 0
         self.groups: list[str] = []
-        #: Per unit: valid, links, tokens of A and B, links that are their B id's most frequent, sum of counts, rare links.
-        self.stats = np.zeros((0, 7), np.int64)
-        self.pairs, self.regular, self.rare = np.zeros(0, np.int64), np.zeros(0, bool), np.zeros(0, bool)
+        #: Per unit: whether it could be aligned, tokens of A and B, and links.
+        self.stats = np.zeros((0, 4), np.int64)
+        self.links, self.regular = np.zeros(0, np.int64), np.zeros(0, bool)
+        self.times = np.zeros(0, np.int64)
 
     @property
     def full(self) -> bool:
@@ -135,151 +142,136 @@ class UnitTable:
         """Unit numbers of the texts, end to end, and where each text's begin."""
         cut = [self.pair.units(text) if text else [] for text in texts]
         self._learn([*set().union(*cut).difference(self.numbers)])
-        number = self.numbers.__getitem__
         bounds = np.cumsum([0, *map(len, cut)])
-        return np.fromiter((n for units in cut for n in map(number, units)), np.int64, bounds[-1]), bounds
+        return np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(cut)), np.int64, bounds[-1]), bounds
 
     def _learn(self, units: list[str]) -> None:
         base = len(self.groups)
         self.numbers.update(zip(units, range(base, base + len(units))))
         self.chars += sum(map(len, units))
-        stats, pairs, regular, rare = np.zeros((len(units), 7), np.int64), [], [], []
+        stats, links, regular = np.zeros((len(units), 4), np.int64), [], []
         self.groups += [""] * len(units)
         for first, bounds, ids_a, ids_b, at_a, at_b in self.pair.aligned(units):
             if bounds is None:
                 continue
-            own = stats[first : first + len(bounds) - 1]
             # The first group holds the short word put before the units.
+            inside = slice(bounds[0] + 1, bounds[-1] + 1)
             a, b = ids_a[at_a], ids_b[at_b]
-            n_a, n_b = np.diff(at_a, prepend=-1), np.diff(at_b, prepend=-1)
-            code, inside = a << 32 | b, slice(bounds[0] + 1, bounds[-1] + 1)
-            own[:, 0], own[:, 1] = 1, np.diff(bounds)
-            own[:, 2], own[:, 3] = np.diff(at_a[bounds]), np.diff(at_b[bounds])
-            pairs.append(code[inside])
-            regular.append(((n_a == 1) & (n_b == 1) & (self.pair.same[a] == b))[inside])
-            if self.counts:
-                known, n, best = self.counts
-                at = np.minimum(np.searchsorted(known, code), len(known) - 1)
-                found = known[at] == code
-                values = np.stack([found & best[at], np.where(found, n[at], 0), ~found], axis=1)
-                sums = np.concatenate([np.zeros((1, 3), np.int64), np.cumsum(values, axis=0)])
-                own[:, 4:] = np.diff(sums[bounds + 1], axis=0)
-                rare.append(~found[inside])
-                text_a, text_b = [*map(str, ids_a.tolist())], [*map(str, ids_b.tolist())]
-                ends_a, ends_b = (at_a + 1).tolist(), (at_b + 1).tolist()
-                written = [f"{','.join(text_a[i:j])}|{','.join(text_b[k:m])}"
-                           for i, j, k, m in zip([0, *ends_a], ends_a, [0, *ends_b], ends_b)]
-                limits = (bounds + 1).tolist()
-                self.groups[base + first : base + first + len(limits) - 1] = [
-                    ";".join(written[i:j]) for i, j in zip(limits, limits[1:])]
+            alone = (np.diff(at_a, prepend=-1) == 1) & (np.diff(at_b, prepend=-1) == 1)
+            own = stats[first : first + len(bounds) - 1]
+            own[:, 0], own[:, 1], own[:, 2], own[:, 3] = 1, np.diff(at_a[bounds]), np.diff(at_b[bounds]), np.diff(bounds)
+            links.append((a << 32 | b)[inside])
+            regular.append((alone & (self.pair.same[a] == b))[inside])
+            text_a, text_b = [*map(str, ids_a.tolist())], [*map(str, ids_b.tolist())]
+            ends_a, ends_b = (at_a + 1).tolist(), (at_b + 1).tolist()
+            written = [f"{text_a[i]}|{text_b[k]}" if one else f"{','.join(text_a[i:j])}|{','.join(text_b[k:m])}"
+                       for one, i, j, k, m in zip(alone.tolist(), [0, *ends_a], ends_a, [0, *ends_b], ends_b)]
+            limits = (bounds + 1).tolist()
+            self.groups[base + first : base + first + len(limits) - 1] = [";".join(written[i:j]) for i, j in zip(limits, limits[1:])]
         self.stats = np.concatenate([self.stats, stats])
-        self.pairs, self.regular = np.concatenate([self.pairs, *pairs]), np.concatenate([self.regular, *regular])
-        self.rare = np.concatenate([self.rare, *rare])
-
-
-def _slices(batches: Iterator[pa.RecordBatch], column: str, table: UnitTable) -> Iterator[tuple]:
-    """Runs of rows with their texts' unit numbers, bounds, and which texts have tokens."""
-    for batch in batches:
-        for first in range(0, batch.num_rows, 512):
-            rows = batch.slice(first, 512)
-            numbers, bounds = table.read(rows.column(column).to_pylist())
-            valid = np.concatenate([[0], np.cumsum(table.stats[numbers, 0])])[bounds]
-            yield rows, numbers, bounds, (np.diff(valid) == np.diff(bounds)) & (np.diff(bounds) > 0)
+        self.times = np.concatenate([self.times, np.zeros(len(units), np.int64)])
+        self.links, self.regular = np.concatenate([self.links, *links]), np.concatenate([self.regular, *regular])
 
+    def counted(self, vector: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Adds links that follow the identity map to ``vector``, by A id; returns the other links and how often they occurred."""
+        weights = np.repeat(self.times, self.stats[:, 3])
+        vector += np.bincount(self.links[self.regular] >> 32, weights[self.regular], len(vector)).astype(np.int64)
+        links, place = np.unique(self.links[~self.regular], return_inverse=True)
+        return links, np.bincount(place, weights[~self.regular], len(links)).astype(np.int64)
 
-def _count_links(spec_a, model_b):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pair = TokenizerPair(spec_a.value, model_b.value)
-        table, vector, times = UnitTable(pair), np.zeros(len(pair.same), np.int64), np.zeros(0, np.int64)
-
-        def links(codes, n, identity):
-            return pa.RecordBatch.from_arrays([pa.array(codes), pa.array(n.astype(np.int64)), pa.array(np.full(len(n), identity))],
-                                              names=["pair", "n", "identity"])
-
-        def counted() -> pa.RecordBatch:
-            weights = np.repeat(times, table.stats[:, 1])
-            own = table.pairs[table.regular] >> 32
-            vector[:] += np.bincount(own, weights[table.regular], len(vector)).astype(np.int64)
-            codes, place = np.unique(table.pairs[~table.regular], return_inverse=True)
-            n = np.bincount(place, weights[~table.regular], len(codes))
-            return links(codes[n > 0], n[n > 0], False)
-
-        for _, numbers, bounds, valid in _slices(batches, "text", table):
-            now = np.bincount(numbers[np.repeat(valid, np.diff(bounds))], minlength=len(table.stats))
-            now[: len(times)] += times
-            times = now
-            if table.full:
-                yield counted()
-                table.clear()
-                times = np.zeros(0, np.int64)
-        yield counted()
-        used = np.flatnonzero(vector)
-        yield links(used << 32 | pair.same[used], vector[used], True)
 
-    return run
+def _ragged(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Indices of runs that begin at ``starts``, one run after another."""
+    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
 
 
-def link_counts(docs: DataFrame, spec_a, model_b) -> DataFrame:
-    """How often each pair of ids is linked: pair (A id * 2^32 + B id), n, identity, and best, whether no link of its B id is more frequent."""
-    links = docs.select("text").mapInArrow(_count_links(spec_a, model_b), _LINKS).groupBy("pair").agg(
-        F.sum("n").alias("n"), F.max("identity").alias("identity"))
-    links = stored(links.withColumn("b", F.col("pair").bitwiseAND(F.lit((1 << 32) - 1))))
-    most = links.groupBy("b").agg(F.max("n").alias("most"))  # as many rows as B has ids at most
-    return stored(links.join(F.broadcast(most), "b").select("pair", "n", "identity", (F.col("n") == F.col("most")).alias("best")))
+def _align(spec_a, model_b):
+    names = [f.split()[0] for f in _TEXTS.split(", ")]
 
+    def counts(links: np.ndarray, times: np.ndarray) -> pa.RecordBatch:
+        none = [pa.nulls(1, kind) for kind in (*[pa.int64()] * 5, pa.string())]
+        return pa.RecordBatch.from_arrays([*none, *(pa.array([x], pa.list_(pa.int64())) for x in (links, times))], names=names)
 
-def _align(spec_a, model_b, counts):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = UnitTable(TokenizerPair(spec_a.value, model_b.value), counts.value)
+        pair = TokenizerPair(spec_a.value, model_b.value)
+        table, vector = UnitTable(pair), np.zeros(len(pair.same), np.int64)
         row = TaskContext.get().partitionId() << 36
-        for rows, numbers, bounds, valid in _slices(batches, "text", table):
-            n = len(valid)
-            sums = np.concatenate([np.zeros((1, 7), np.int64), np.cumsum(table.stats[numbers], axis=0)])[bounds]
-            sums = np.diff(sums, axis=0) * valid[:, None]
+        for rows in (batch.slice(first, 512) for batch in batches for first in range(0, batch.num_rows, 512)):
+            numbers, bounds = table.read(rows.column(1).to_pylist())
+            good = np.concatenate([[0], np.cumsum(table.stats[numbers, 0])])[bounds]
+            valid = (np.diff(good) == np.diff(bounds)) & (np.diff(bounds) > 0)
             digests = [hashlib.sha256(";".join(map(table.groups.__getitem__, numbers[a:b].tolist())).encode()).hexdigest() if ok else ""
                        for ok, a, b in zip(valid, bounds, bounds[1:])]
-            # Links of the units that hold a rare one, then only the rare.
-            asked = np.flatnonzero(np.repeat(valid, np.diff(bounds)) & (table.stats[numbers, 6] > 0))
-            sizes = table.stats[numbers[asked], 1]
-            begins = (np.cumsum(table.stats[:, 1]) - table.stats[:, 1])[numbers[asked]]
-            at = np.arange(sizes.sum()) + np.repeat(begins - np.cumsum(sizes) + sizes, sizes)
-            rare = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sums[:, 6])]), pa.int32()), pa.array(table.pairs[at][table.rare[at]]))
-            columns = [pa.array(row + np.arange(n)), rows.column("doc_id"), *(pa.array(sums[:, i]) for i in (2, 3, 1, 4, 5)),
-                       pa.array(digests, pa.string()), rare]
-            yield pa.RecordBatch.from_arrays(columns, names=[f.split()[0] for f in _TEXTS.split(", ")])
-            row += n
+            numbers = numbers[np.repeat(valid, np.diff(bounds))]
+            bounds = np.concatenate([[0], np.cumsum(np.diff(bounds) * valid)])
+            table.times += np.bincount(numbers, minlength=len(table.times))
+            sums = np.diff(np.concatenate([np.zeros((1, 4), np.int64), np.cumsum(table.stats[numbers], axis=0)])[bounds], axis=0)
+            starts = np.cumsum(table.stats[:, 3]) - table.stats[:, 3]
+            links = table.links[_ragged(starts[numbers], table.stats[numbers, 3])]
+            yield pa.RecordBatch.from_arrays([
+                pa.array(row + np.arange(len(valid))), rows.column(0), *(pa.array(sums[:, i]) for i in (1, 2, 3)), pa.array(digests, pa.string()),
+                pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sums[:, 3])]), pa.int32()), pa.array(links)),
+                pa.nulls(len(valid), pa.list_(pa.int64()))], names=names)
+            row += len(valid)
             if table.full:
+                yield counts(*table.counted(vector))
                 table.clear()
+        yield counts(*table.counted(vector))
+        used = np.flatnonzero(vector)
+        yield counts(used << 32 | pair.same[used], vector[used])
 
     return run
 
 
+def _look_up(counts):
+    """UDF: links of a text to how many are their B id's most frequent, the sum of their counts, and those whose count isn't known here."""
+
+    @F.arrow_udf("struct<n_best:bigint,count_sum:bigint,rare:array<bigint>>")
+    def look_up(links: pa.Array) -> pa.Array:
+        known, n, best = counts.value
+        asked = links.flatten().to_numpy(zero_copy_only=False)
+        at = np.searchsorted(known, asked)
+        found = known[at] == asked
+        values = np.stack([found & best[at], np.where(found, n[at], 0), ~found], axis=1)
+        bounds = np.cumsum([0, *links.value_lengths().to_numpy(zero_copy_only=False)])
+        sums = np.diff(np.concatenate([np.zeros((1, 3), np.int64), np.cumsum(values, axis=0)])[bounds], axis=0)
+        rare = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sums[:, 2])]), pa.int32()), pa.array(asked[~found]))
+        return pa.StructArray.from_arrays([pa.array(sums[:, 0]), pa.array(sums[:, 1]), rare], ["n_best", "count_sum", "rare"])
+
+    return look_up
+
+
 def align_tokens(docs: DataFrame, spec_file: str, model_file: str, frequent: int = FREQUENT) -> tuple[DataFrame, DataFrame]:
-    """Alignment of every text of ``docs`` (doc_id, text), and the counts of all linked pairs.
+    """Alignment of every text of ``docs`` (doc_id, text), and the counts of all linked pairs of ids.
 
     Per text: doc_id, n_a and n_b (tokens), n_groups, n_links, n_best (links
     that no other link of their B id outnumbers), count_sum (how often the ids
     of each link are linked in all texts), and groups_sha256, a digest of the
-    groups' ids.
+    groups' ids. Pairs: link (A id * 2^32 + B id), n, and best.
     """
     context = docs.sparkSession.sparkContext
     with open(spec_file, encoding="utf-8") as a, open(model_file, "rb") as b:
         tokenizers = context.broadcast(a.read()), context.broadcast(b.read())
-    docs = docs.select(F.col("doc_id").cast("bigint"), "text")
-    links = link_counts(docs, *tokenizers)
-    total = links.agg(F.sum("n")).first()[0] or 0
-    # At most one row for each A id and ``frequent`` others.
-    known = links.where(F.col("identity") | (F.col("n") * frequent >= total)).select("pair", "n", "best").toPandas().sort_values("pair")
-    counts = [np.append(known[c].to_numpy(kind), kind(0)) for c, kind in (("pair", np.int64), ("n", np.int64), ("best", np.bool_))]
-    counts[0][-1] = np.iinfo(np.int64).max
-    texts = stored(docs.mapInArrow(_align(*tokenizers, context.broadcast(tuple(counts))), _TEXTS))
-    rare = texts.select("row", F.explode("rare").alias("pair")).groupBy("row", "pair").agg(F.count("*").alias("times"))
-    rare = rare.join(links, "pair").groupBy("row").agg(
+    texts = stored(docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(_align(*tokenizers), _TEXTS))
+    counts = texts.where("row is null").select(F.inline(F.arrays_zip("links", "times"))).groupBy(F.col("links").alias("link")).agg(F.sum("times").alias("n"))
+    counts = stored(counts.withColumn("b", F.col("link").bitwiseAND(F.lit((1 << 32) - 1))))
+    most = counts.groupBy("b").agg(F.max("n").alias("most"))  # as many rows as B has ids at most
+    pairs = stored(counts.join(F.broadcast(most), "b").select("link", "n", (F.col("n") == F.col("most")).alias("best")))
+    # At most ``frequent`` rows hold so large a share of the links.
+    total = pairs.agg(F.sum("n")).first()[0] or 0
+    known = pairs.where(F.col("n") * frequent >= total).toPandas().sort_values("link")
+    end = {"link": np.iinfo(np.int64).max, "n": 0, "best": False}
+    known = context.broadcast(tuple(np.append(known[c].to_numpy(type(end[c])), end[c]) for c in end))
+
+    found = stored(texts.where("row is not null").withColumn("found", _look_up(known)("links")).select(
+        "row", "doc_id", "n_a", "n_b", "n_links", "groups_sha256", "found.*"))
+    rare = found.select("row", F.explode("rare").alias("link")).groupBy("row", "link").agg(F.count("*").alias("times"))
+    rare = rare.join(pairs, "link").groupBy("row").agg(
         F.sum(F.col("times") * F.col("n")).alias("rare_sum"), F.sum(F.when(F.col("best"), F.col("times")).otherwise(0)).alias("rare_best"))
-    more = lambda total, part: (F.col(total) + F.coalesce(part, F.lit(0))).alias(total)
-    return texts.join(rare, "row", "left").select(
-        "doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), more("n_best", "rare_best"),
-        more("count_sum", "rare_sum"), "groups_sha256"), links
+    more = lambda part, rest: (F.col(part) + F.coalesce(rest, F.lit(0))).alias(part)
+    return found.join(rare, "row", "left").select(
+        "doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", more("n_best", "rare_best"),
+        more("count_sum", "rare_sum"), "groups_sha256"), pairs
 
 
 def aligned_documents(spark, root: str) -> DataFrame:
