@@ -37,7 +37,9 @@ from tillpoint.llm.text import stored
 #: Units and characters of them that a task remembers before it starts anew.
 UNITS_HELD, CHARS_HELD = 400_000, 1 << 25
 FREQUENT = 200_000
-CHUNK_CHARS = 1 << 15
+UNITS_AT_ONCE = 4096
+#: After an id: more of the group, the other side, the next group, the next unit.
+MARKS = ",|;\0"
 _UNIT_START = re.compile(r"(?<=\S)(?=[ \n]\S)")
 #: Where byte-level BPE splits a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -76,46 +78,64 @@ class TokenizerPair:
         known = {self.bytes_b[i]: i for i in [*filter(self.b.is_byte, ids), *plain]}
         self.same = np.array([known.get(token, -1) for token in self.bytes_a])
         self.sizes_a, self.sizes_b = (np.array([len(t) for t in table]) for table in (self.bytes_a, self.bytes_b))
+        #: Every id of A, then of B, written with each mark that may follow it.
+        self.written = [f"{i}{mark}" for table in (self.bytes_a, self.bytes_b) for i in range(len(table)) for mark in MARKS]
         #: No piece may reach over the start of a unit.
         self.cuts = not any(re.search("[^▁]▁|\n", pieces(i)) for i in plain)
 
-    def units(self, text: str) -> list[str]:
-        """Units of the text with a space before it; a unit that starts with a single space is written without it."""
+    def units(self, text: str) -> tuple[list[str], bool]:
+        """Units of the text with a space before it, and whether they hold no white space but a line feed at their start.
+
+        A unit that starts with a single space is written without it.
+        """
         if not self.cuts:
-            return [" " + text if text[0].isspace() else text]
+            return [" " + text if text[0].isspace() else text], False
         if " ".join(text.split()) == text.replace("\n", " "):
-            return text.replace("\n", " \n").split(" ")
-        return [u[1:] if u[0] == " " and not u[1:2].isspace() else u for u in _UNIT_START.split(" " + text)]
+            return text.replace("\n", " \n").split(" "), True
+        return [u[1:] if u[0] == " " and not u[1:2].isspace() else u for u in _UNIT_START.split(" " + text)], False
+
+    def aligned(self, units: list[str], plain: bool) -> Iterator[tuple]:
+        """(first unit, last group of each unit, ids of A and B, last tokens of the groups in both) for runs of units.
 
-    def aligned(self, units: list[str]) -> Iterator[tuple]:
-        """(first unit, unit bounds, ids of A, ids of B, ends of groups in both) for runs of units; None instead of ids where bytes differ."""
+        Units whose tokens don't spell them are left out.
+        """
         first = 0
         while first < len(units):
-            last, chars = first, 0
-            while last < len(units) and chars < CHUNK_CHARS and (last == first or not units[last - 1][-1].isspace()):
-                chars += len(units[last]) + 1
-                last += 1
-            yield from self._aligned(first, [u if u[0].isspace() else " " + u for u in units[first:last]])
+            last = first + (UNITS_AT_ONCE if plain else 1)
+            yield from self._aligned(first, units[first:last], plain)
             first = last
 
-    def _aligned(self, first: int, units: list[str]) -> Iterator[tuple]:
+    def _aligned(self, first: int, units: list[str], plain: bool) -> Iterator[tuple]:
         # Units may follow any word, so a short one goes first: B then puts its space there.
-        text = " a" + "".join(units)
-        ids_a, ids_b = self.a.encode_ordinary(text), self.b.encode(text[1:])
-        raw = text.encode()
+        text = " a " + " ".join(units)
+        text = text.replace(" \n", "\n") if plain else " a" + "".join(u if u[0].isspace() else " " + u for u in units)
+        raw, ids_a, ids_b = text.encode(), self.a.encode_ordinary(text), self.b.encode(text[1:])
         if any(b"".join(map(table.__getitem__, ids)) != raw for table, ids in ((self.bytes_a, ids_a), (self.bytes_b, ids_b))):
-            if len(units) == 1:
-                yield first, None, None, None, None, None
-            else:
+            if len(units) > 1:
                 half = len(units) // 2
-                yield from self._aligned(first, units[:half])
-                yield from self._aligned(first + half, units[half:])
+                yield from self._aligned(first, units[:half], plain)
+                yield from self._aligned(first + half, units[half:], plain)
             return
         ids_a, ids_b = np.array(ids_a), np.array(ids_b)
         ends_a, ends_b = np.cumsum(self.sizes_a[ids_a]), np.cumsum(self.sizes_b[ids_b])
-        _, at_a, at_b = np.intersect1d(ends_a, ends_b, assume_unique=True, return_indices=True)
-        bounds = np.searchsorted(ends_a[at_a], 2 + np.cumsum([0, *(len(u.encode()) for u in units)]))
-        yield first, bounds, ids_a, ids_b, at_a, at_b
+        both = np.zeros(len(raw) + 1, bool)
+        both[ends_a] = True
+        at_b = np.flatnonzero(both[ends_b])
+        at_a = np.searchsorted(ends_a, ends_b[at_b])
+        data = np.frombuffer(raw, np.uint8)
+        starts = np.flatnonzero((data == 32) | (data == 10))[1:] if plain else [2]
+        yield first, np.searchsorted(ends_a[at_a], [*starts, len(raw)]), ids_a, ids_b, at_a, at_b
+
+    def groups_of_units(self, lasts, ids_a, ids_b, at_a, at_b) -> list[str]:
+        """The groups of every unit, written as ids."""
+        of_a, of_b = np.searchsorted(at_a, np.arange(len(ids_a))), np.searchsorted(at_b, np.arange(len(ids_b)))
+        keys = np.zeros(len(ids_a) + len(ids_b), np.int64)
+        mark_a, mark_b = np.zeros(len(ids_a), np.int64), np.zeros(len(ids_b), np.int64)
+        mark_a[at_a], mark_b[at_b] = 1, 2
+        mark_b[at_b[lasts]] = 3
+        keys[np.arange(len(ids_a)) + np.append(0, at_b + 1)[of_a]] = 4 * ids_a + mark_a
+        keys[np.arange(len(ids_b)) + (at_a + 1)[of_b]] = 4 * (len(self.bytes_a) + ids_b) + mark_b
+        return "".join(map(self.written.__getitem__, keys.tolist())).split("\0")[1:-1]
 
 
 class UnitTable:
@@ -140,20 +160,20 @@ class UnitTable:
 
     def read(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Unit numbers of the texts, end to end, and where each text's begin."""
-        cut = [self.pair.units(text) if text else [] for text in texts]
-        self._learn([*set().union(*cut).difference(self.numbers)])
+        read = [self.pair.units(text) if text else ([], True) for text in texts]
+        cut = [units for units, _ in read]
+        for kind in (True, False):
+            self._learn([*set().union(*(units for units, plain in read if plain == kind)).difference(self.numbers)], kind)
         bounds = np.cumsum([0, *map(len, cut)])
         return np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(cut)), np.int64, bounds[-1]), bounds
 
-    def _learn(self, units: list[str]) -> None:
+    def _learn(self, units: list[str], plain: bool) -> None:
         base = len(self.groups)
         self.numbers.update(zip(units, range(base, base + len(units))))
         self.chars += sum(map(len, units))
         stats, links, regular = np.zeros((len(units), 4), np.int64), [], []
         self.groups += [""] * len(units)
-        for first, bounds, ids_a, ids_b, at_a, at_b in self.pair.aligned(units):
-            if bounds is None:
-                continue
+        for first, bounds, ids_a, ids_b, at_a, at_b in self.pair.aligned(units, plain):
             # The first group holds the short word put before the units.
             inside = slice(bounds[0] + 1, bounds[-1] + 1)
             a, b = ids_a[at_a], ids_b[at_b]
@@ -162,12 +182,7 @@ class UnitTable:
             own[:, 0], own[:, 1], own[:, 2], own[:, 3] = 1, np.diff(at_a[bounds]), np.diff(at_b[bounds]), np.diff(bounds)
             links.append((a << 32 | b)[inside])
             regular.append((alone & (self.pair.same[a] == b))[inside])
-            text_a, text_b = [*map(str, ids_a.tolist())], [*map(str, ids_b.tolist())]
-            ends_a, ends_b = (at_a + 1).tolist(), (at_b + 1).tolist()
-            written = [f"{text_a[i]}|{text_b[k]}" if one else f"{','.join(text_a[i:j])}|{','.join(text_b[k:m])}"
-                       for one, i, j, k, m in zip(alone.tolist(), [0, *ends_a], ends_a, [0, *ends_b], ends_b)]
-            limits = (bounds + 1).tolist()
-            self.groups[base + first : base + first + len(limits) - 1] = [";".join(written[i:j]) for i, j in zip(limits, limits[1:])]
+            self.groups[base + first : base + first + len(own)] = self.pair.groups_of_units(bounds, ids_a, ids_b, at_a, at_b)
         self.stats = np.concatenate([self.stats, stats])
         self.times = np.concatenate([self.times, np.zeros(len(units), np.int64)])
         self.links, self.regular = np.concatenate([self.links, *links]), np.concatenate([self.regular, *regular])
