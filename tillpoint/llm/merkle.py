@@ -29,10 +29,10 @@ STEP = 8
 TOP = -1
 _CLIMB = """
 WITH RECURSIVE climb (leaf, node, step, sibling, folded) AS (
-    SELECT leaf, node, 0, CAST(NULL AS STRING), received FROM {leaves}
+    SELECT leaf, node, 0, CAST(NULL AS BINARY), unhex(received) FROM {leaves}
     UNION ALL
     SELECT c.leaf, n.parent, c.step + 1, n.sibling,
-           sha2(CASE WHEN n.node.place % 2 = 0 THEN concat(c.folded, coalesce(n.sibling, '')) ELSE concat(n.sibling, c.folded) END, 256)
+           unhex(sha2(lower(hex(CASE WHEN n.node.place % 2 = 0 THEN concat(c.folded, coalesce(n.sibling, X'')) ELSE concat(n.sibling, c.folded) END)), 256))
     FROM climb c JOIN {nodes} n ON n.node = c.node
 )
 SELECT leaf, step, sibling, folded FROM climb
@@ -68,7 +68,7 @@ def _rows(level: int, k: int) -> Column:
     def row(_: Column, i: Column) -> Column:
         place = F.shiftleft("block", STEP - k) + i
         parent = F.when(ends, _node(TOP, 0, tree)).otherwise(_node(tree, level + k + 1, F.shiftright(place, 1)))
-        return F.struct(_node(tree, level + k, place).alias("node"), parent.alias("parent"), F.get(nodes, i.bitwiseXOR(F.lit(1))).alias("sibling"))
+        return F.struct(_node(tree, level + k, place).alias("node"), parent.alias("parent"), F.unhex(F.get(nodes, i.bitwiseXOR(F.lit(1)))).alias("sibling"))
 
     return F.when(F.col("height") > k, F.transform(nodes, row))
 
@@ -142,8 +142,8 @@ def audit(docs: DataFrame, received: dict[str, str] | None = None) -> DataFrame:
     finally:
         spark.conf.set(setting, limit)
     proofs = climbed.groupBy("leaf").agg(
-        F.array_sort(F.collect_list(F.struct("step", "sibling"))).alias("path"), F.max_by("folded", "step").alias("folded_root"))
-    proofs = proofs.select("leaf.*", "folded_root", F.sha2(F.array_join("path.sibling", ""), 256).alias("proof_sha256"))
+        F.array_sort(F.collect_list(F.struct("step", "sibling"))).alias("path"), F.lower(F.hex(F.max_by("folded", "step"))).alias("folded_root"))
+    proofs = proofs.select("leaf.*", "folded_root", F.sha2(F.array_join(F.transform("path.sibling", lambda s: F.lower(F.hex(s))), ""), 256).alias("proof_sha256"))
     return leaves.join(proofs, ["tree", "place"]).join(subroots.withColumnRenamed("digest", "subroot"), "tree").crossJoin(
         root.select(F.col("digest").alias("root"))).select(
         "doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
