@@ -241,8 +241,7 @@ def _align(spec_a, model_b):
 def _look_up(counts):
     """UDF: links of a text to how many are their B id's most frequent, the sum of their counts, and those whose count isn't known here."""
 
-    @F.arrow_udf("struct<n_best:bigint,count_sum:bigint,rare:array<bigint>>")
-    def look_up(links: pa.Array) -> pa.Array:
+    def some(links: pa.Array) -> pa.Array:
         known, n, best = counts.value
         asked = links.flatten().to_numpy(zero_copy_only=False)
         at = np.searchsorted(known, asked)
@@ -253,6 +252,11 @@ def _look_up(counts):
         rare = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sums[:, 2])]), pa.int32()), pa.array(asked[~found]))
         return pa.StructArray.from_arrays([pa.array(sums[:, 0]), pa.array(sums[:, 1]), rare], ["n_best", "count_sum", "rare"])
 
+    @F.arrow_udf("struct<n_best:bigint,count_sum:bigint,rare:array<bigint>>")
+    def look_up(links: pa.Array) -> pa.Array:
+        # Texts have many links, so a few hundred at a time.
+        return pa.concat_arrays([some(links.slice(first, 256)) for first in range(0, max(len(links), 1), 256)])
+
     return look_up
 
 
