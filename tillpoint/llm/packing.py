@@ -9,7 +9,7 @@ anew. The very last remainder is cut into power-of-two lengths, which need no
 padding.
 
 A null text is empty. Every document ends with ``end_id``, so each has at
-least one piece. Special tokens spelled out in a text are ordinary text.
+least one piece. A special token spelled out in a text gets its own id.
 """
 
 from __future__ import annotations
@@ -30,9 +30,8 @@ from tillpoint.llm.text import stored
 
 WINDOW = 1024
 OPEN_WINDOWS = 64
-CACHED_WORDS = 600_000
+CACHED_WORDS = 400_000
 _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, leftover boolean, ids binary"
-_tokenizers: dict[str, WordCache] = {}
 
 
 class WordCache:
@@ -52,7 +51,6 @@ class WordCache:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(spec)
-        self.tokenizer.encode_special_tokens = True
         #: Ids of words that follow a space, and of parts of such words.
         self.ids: dict[str, bytes] = {}
         self.parts: dict[str, bytes] = {}
@@ -85,12 +83,6 @@ class WordCache:
         return encoded
 
 
-def _tokenizer(spec: str) -> WordCache:
-    if spec not in _tokenizers:
-        _tokenizers[spec] = WordCache(spec)
-    return _tokenizers[spec]
-
-
 class OpenWindows:
     """At most ``limit`` unfinished windows, found by the room they have left."""
 
@@ -157,7 +149,8 @@ def _pack(spec, end_id: int, window: int, open_windows: int):
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, state = _tokenizer(spec.value), OpenWindows(window, open_windows)
+        # Workers outlive their partitions, so what it remembers must go with this one.
+        tokenizer, state = WordCache(spec.value), OpenWindows(window, open_windows)
         number, rows = TaskContext.get().partitionId() << 36, []
         for batch in batches:
             for first in range(0, batch.num_rows, 1024):
