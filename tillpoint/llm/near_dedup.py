@@ -9,8 +9,8 @@ probability Jaccard similarity, which for equal shares is the share of distinct
 shingles that both have: the measure that pairs are verified by.
 
 Documents that agree on a band of registers become candidates. Each bucket of a
-band pairs its members with two of them that it picks at random, which compares
-all members of a bucket of three. Pairs are verified on their whole texts: they
+band pairs its members with two of them, those with the smallest and the largest
+hash, which compares all members of a bucket of three. Pairs are verified on their whole texts: they
 are linked when at least 80% of their distinct shingles are common. Linked
 documents form classes.
 
@@ -181,13 +181,11 @@ def _divided(n_registers: int):
 
 def _shared_buckets(members: DataFrame) -> DataFrame:
     """``members`` (node, root, bucket) of buckets that hold several roots, with the bucket's size and two centres."""
-    # XOR with the bucket's hash orders its members at random and gives the chosen ones back.
-    mixed = F.col("node").bitwiseXOR(F.col("bucket"))
+    # Nodes are hashes, so these two are chosen at random, but alike in all buckets that the same members share.
     buckets = members.groupBy("bucket").agg(
-        F.min(mixed).alias("low"), F.max(mixed).alias("high"), F.count("*").alias("size"),
+        F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("size"),
         F.min("root").alias("least"), F.max("root").alias("most")).where("least <> most")
-    centres = F.array(*(F.col(c).bitwiseXOR(F.col("bucket")) for c in ("low", "high")))
-    return stored(members.join(buckets, "bucket").select("node", "root", "bucket", "size", centres.alias("centres")))
+    return stored(members.join(buckets, "bucket").select("node", "root", "bucket", "size", F.array("low", "high").alias("centres")))
 
 
 def _candidates(shared: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -228,7 +226,7 @@ def _rooted(docs: DataFrame, similarity: float) -> DataFrame:
         """One text for each ``node`` of ``some``."""
         asked = some.distinct().join(nodes, "node").select("node", "first_id", F.col("text_hash").alias("wanted"))
         found = docs.join(asked, docs["doc_id"].eqNullSafe(asked["first_id"]) & (F.xxhash64(docs["text"]) == asked["wanted"]))
-        return stored(found.select("node", docs["text"]))
+        return stored(found.select("node", docs["text"]).dropDuplicates(["node"]))
 
     def linked(pairs: DataFrame, texts: DataFrame, classes: DataFrame) -> DataFrame:
         """``classes`` (node, root) after joining those that a verified pair connects."""
