@@ -15,6 +15,7 @@ def test_traffic_past_the_last_sale_gives_one_row_a_day(spark):
     projected = project_web_traffic(traffic, horizon, 548)
     got = {r["date"]: r["sessions"] for r in projected.collect()}
     assert projected.count() == len(got) == 548
-    assert [got[day(i)] for i in (1, 3)] == [101, 103]  # the actual day wins over its projection
+    # Every day is projected from the year before; as a source, an actual day wins over its projection.
+    assert [got[day(i)] for i in (1, 3, 366, 368)] == [100 + 1 - 365, 100 + 3 - 365, 101, 103]
     grid = horizon.selectExpr("CAST(1 AS bigint) AS store_id", "date")
     assert traffic_features_with_projection(traffic, projected, grid).count() == 548

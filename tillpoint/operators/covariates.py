@@ -65,18 +65,16 @@ def project_web_traffic(traffic: DataFrame, horizon: DataFrame, days: int = HORI
     hz = (stores.crossJoin(F.broadcast(horizon.select("date"))).crossJoin(F.broadcast(first))
           .withColumn("block", F.floor(F.datediff("date", "h0") / 364).cast("int")))
     n_blocks = (days + 363) // 364
-    own = known.withColumnRenamed("v", "own")
-    known = known.crossJoin(F.broadcast(first)).where(F.col("date") < F.col("h0")).drop("h0")
     projected = None
     for b in range(n_blocks):
         cur = hz.where(F.col("block") == b).select("store_id", "date")
-        src = known if projected is None else known.unionByName(projected)
+        # Traffic may run past the last sale; its actual days are preferred as sources.
+        src = known if projected is None else known.unionByName(projected.join(known, ["store_id", "date"], "left_anti"))
         a365 = src.select("store_id", F.date_add("date", 365).alias("date"), F.col("v").alias("v365"))
         a364 = src.select("store_id", F.date_add("date", 364).alias("date"), F.col("v").alias("v364"))
         p = (cur.join(a365, ["store_id", "date"], "left").join(a364, ["store_id", "date"], "left")
              .withColumn("m", F.month("date")).join(mm, ["store_id", "m"], "left")
-             .join(own, ["store_id", "date"], "left")  # traffic may run past the last sale
-             .select("store_id", "date", F.coalesce("own", "v365", "v364", "mm").alias("v")))
+             .select("store_id", "date", F.coalesce("v365", "v364", "mm").alias("v")))
         projected = p if projected is None else projected.unionByName(p)
     return projected.select("store_id", "date", F.lit("projected").alias("traffic_source"),
                             *[F.col("v." + c).alias(c) for c in TRAFFIC_VALUES])
