@@ -16,6 +16,7 @@ CASES = [
     (J.stockout_lead_indicator, I.STOCKOUT_LEAD_INDICATOR_SQL, None),
     (J.stockout_loss, I.STOCKOUT_LOSS_SQL, ["category"]),
     (J.stockout_recovery, I.STOCKOUT_RECOVERY_SQL, None),
+    (J.replenishment_alerts, I.REPLENISHMENT_ALERTS_SQL, ["store_id", "product_id", "start_month"]),
     (J.monthly_traffic, V.MONTHLY_TRAFFIC_SQL, ["store_id", "month"]),
     (J.source_summary, V.SOURCE_SUMMARY_SQL, ["traffic_source"]),
     (J.traffic_correlation, V.TRAFFIC_CORRELATION_SQL, ["store_id", "x", "y"]),

@@ -13,6 +13,7 @@ CASES = [
     (J.category_ratings, E.CATEGORY_RATINGS_SQL, ["category"]),
     (J.rating_by_dimension, E.RATING_BY_DIMENSION_SQL, ["dimension", "value"]),
     (J.promo_satisfaction, E.PROMO_SATISFACTION_SQL, ["dimension", "value"]),
+    (J.delivery_rating_counts, E.DELIVERY_RATING_COUNTS_SQL, ["transit_days", "rating"]),
     (J.reputation_risk, E.REPUTATION_RISK_SQL, ["month"]),
     (J.returner_ratings, E.RETURNER_RATINGS_SQL, ["grp"]),
     (J.poor_product_refunds, E.POOR_PRODUCT_REFUNDS_SQL, None),

@@ -23,6 +23,7 @@ from __future__ import annotations
 import json
 import math
 import os
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
@@ -103,7 +104,7 @@ def best_rounds(sse: np.ndarray, patience: int = PATIENCE) -> int:
 
 
 def fit_gbt(train: DataFrame, features: list[str], target: str, params: dict | None = None,
-            weight_decay: float = 0.0, base_year: int = 2012, scratch: str | None = None) -> GBTRegressionModel:
+            weight_decay: float = 0.0, base_year: int = 2012) -> GBTRegressionModel:
     """One pooled model with early stopping on a tail of the training dates.
 
     The tail rows are held out of fitting. The model is fitted for ``maxIter``
@@ -121,31 +122,36 @@ def fit_gbt(train: DataFrame, features: list[str], target: str, params: dict | N
                       ["features", "label", "is_stop", *features] + (["w"] if weight_decay else []))
     fit_rows = d.where(~F.col("is_stop"))
     model = _fit(fit_rows, features, p)
-    if scratch is None:
-        from ..session import checkpoint_dir
-        import uuid
-        scratch = os.path.join(checkpoint_dir(spark), "tillpoint", "tmp", uuid.uuid4().hex)
-    model.write().overwrite().save(scratch)
-    nodes = node_table(spark, scratch).toPandas()
+    nodes = model_nodes(spark, model)
     k = best_rounds(staged_sse(spark, nodes, d.where(F.col("is_stop")), features, "label"))
     if k < p["maxIter"]:
         model = _fit(fit_rows, features, {**p, "maxIter": k})
     return model
 
 
-def fitting_input(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Only the columns fitting reads, checkpointed with about ROWS_PER_PARTITION rows per partition.
+def model_nodes(spark: SparkSession, model: GBTRegressionModel) -> pd.DataFrame:
+    """Node table of a fitted model, through a copy in the shared folder."""
+    from ..session import checkpoint_dir
+
+    path = os.path.join(checkpoint_dir(spark), "tillpoint", "tmp", uuid.uuid4().hex)
+    model.write().save(path)
+    return node_table(spark, path).toPandas()
+
+
+def fitting_input(df: DataFrame, columns: list[str], keys=("store_id", "date")) -> DataFrame:
+    """Only the columns fitting reads, checkpointed, in an order that only the rows decide.
 
     Every boosting round is a handful of passes over this frame, so it is
     materialised once in the shared checkpoint folder: the rounds scan a flat
-    table instead of the feature plan, a lost executor reloads its blocks
-    from there, and small inputs are not spread over many near-empty tasks.
+    table instead of the feature plan, and a lost executor reloads its blocks
+    from there. Rows are sampled by their place in a partition, so ``keys`` and
+    the number of rows fix that place: the same rows give the same model,
+    however the input was partitioned.
     """
     from ..session import cut_lineage
 
-    d = cut_lineage(df.select(*columns))
-    want = max(1, math.ceil(d.count() / ROWS_PER_PARTITION))
-    return d.coalesce(want) if want < d.rdd.getNumPartitions() else d
+    parts = max(1, math.ceil(df.count() / ROWS_PER_PARTITION))
+    return cut_lineage(df.repartition(parts, *keys).sortWithinPartitions(*keys).select(*columns))
 
 
 def run_concurrently(spark: SparkSession, tasks: list, parallelism: int = 4) -> list:
@@ -169,19 +175,26 @@ def predict(model: GBTRegressionModel, df: DataFrame, features: list[str]) -> Da
 # ---- persistence --------------------------------------------------------------------------------------
 
 def save_bundle(spark: SparkSession, path: str, models: dict[str, GBTRegressionModel], features: list[str],
-                month_means: DataFrame, seasonal_coefs: DataFrame, mode: str = "absolute") -> None:
-    """Models plus the feature list, month means, mode and seasonal coefficients for scoring jobs."""
+                month_means: DataFrame, seasonal_coefs: DataFrame, mode: str = "absolute") -> str:
+    """Models plus the feature list, month means, mode and seasonal coefficients for scoring jobs.
+
+    Each save makes a new folder under ``path``, whose ``config`` is written
+    last. A save that stops halfway is never read, and the one before it stays.
+    """
+    new = storage.next_path(spark, path)
     for target, m in models.items():
-        m.write().overwrite().save(os.path.join(path, target))
-    month_means.write.mode("overwrite").parquet(os.path.join(path, "month_means"))
-    seasonal_coefs.write.mode("overwrite").parquet(os.path.join(path, "seasonal"))
+        m.write().save(os.path.join(new, target))
+    month_means.write.parquet(os.path.join(new, "month_means"))
+    seasonal_coefs.write.parquet(os.path.join(new, "seasonal"))
     conf = json.dumps({"features": features, "mode": mode, "targets": sorted(models)})
-    spark.createDataFrame([(conf,)], "config string").coalesce(1).write.mode("overwrite").parquet(
-        os.path.join(path, "config"))
+    spark.createDataFrame([(conf,)], "config string").coalesce(1).write.parquet(os.path.join(new, "config"))
+    return new
 
 
-def bundle_ready(spark: SparkSession, path: str) -> bool:
-    return storage.committed(spark, os.path.join(path, "config"))
+def latest_bundle(spark: SparkSession, path: str) -> str | None:
+    """Folder of the last complete save under ``path``."""
+    saved = (storage.version_path(path, n) for n in reversed(storage.all_version_numbers(spark, path)))
+    return next((p for p in saved if storage.committed(spark, os.path.join(p, "config"))), None)
 
 
 def load_bundle(spark: SparkSession, path: str):

@@ -158,3 +158,38 @@ SELECT sum(total_loss) AS total_loss, sum(total_loss) / 10 AS annual_loss,
        0.10 * sum(total_loss) / 10 AS recovery, 0.05 * sum(total_loss) / 10 AS safety_stock_cost,
        (0.10 - 0.05) * sum(total_loss) / 10 AS net_gain
 FROM loss"""
+
+
+def replenishment_alerts(stock: DataFrame, floor: float = 0.90) -> DataFrame:
+    """Unbroken runs of calendar months in which a product's three-month fill rate at a store is below ``floor``.
+
+    ``stock`` holds distinct month-end rows. A month without a trailing rate, as
+    after a missing month, ends a run.
+    """
+    number = F.year("snapshot_date") * 12 + F.month("snapshot_date") - 1
+    months = stock.groupBy("store_id", "product_id", number.alias("n")).agg(F.avg("fill_rate").alias("fill"))
+    product = Window.partitionBy("store_id", "product_id").orderBy("n")
+    three = product.rangeBetween(-2, 0)
+    trailing = months.withColumn("trailing", F.when(F.count("fill").over(three) == 3, F.round(F.avg("fill").over(three), 6)))
+    # Months of one run keep the same distance to their rank among the low months.
+    low = trailing.where(F.col("trailing") < floor).withColumn("run", F.col("n") - F.row_number().over(product))
+    runs = low.groupBy("store_id", "product_id", "run").agg(
+        F.min("n").alias("first"), F.max("n").alias("last"), F.min("trailing").alias("lowest"))
+    latest = stock.agg(F.max(number).alias("latest"))
+    day = lambda c: F.make_date(F.floor(F.col(c) / 12).cast("int"), (F.col(c) % 12 + 1).cast("int"), F.lit(1))
+    return runs.crossJoin(F.broadcast(latest)).select(
+        "store_id", "product_id", day("first").alias("start_month"), day("last").alias("end_month"),
+        (F.col("last") - F.col("first") + 1).cast("int").alias("n_months"), "lowest", (F.col("last") == F.col("latest")).alias("is_open"))
+
+
+REPLENISHMENT_ALERTS_SQL = """WITH st AS (SELECT DISTINCT * FROM stock_snapshots),
+m AS (SELECT store_id, product_id, CAST(date_trunc('month', snapshot_date) AS DATE) AS month, avg(fill_rate) AS fill FROM st GROUP BY 1, 2, 3),
+t AS (SELECT a.store_id, a.product_id, a.month, round((a.fill + b.fill + c.fill) / 3, 6) AS rate FROM m a
+      JOIN m b ON b.store_id = a.store_id AND b.product_id = a.product_id AND b.month = a.month - INTERVAL 1 MONTH
+      JOIN m c ON c.store_id = a.store_id AND c.product_id = a.product_id AND c.month = a.month - INTERVAL 2 MONTH),
+low AS (SELECT * FROM t WHERE rate < 0.90),
+begins AS (SELECT *, sum(CASE WHEN before = month - INTERVAL 1 MONTH THEN 0 ELSE 1 END) OVER (PARTITION BY store_id, product_id ORDER BY month) AS run
+           FROM (SELECT *, lag(month) OVER (PARTITION BY store_id, product_id ORDER BY month) AS before FROM low))
+SELECT store_id, product_id, min(month) AS start_month, max(month) AS end_month, CAST(count(*) AS INT) AS n_months, min(rate) AS lowest,
+       max(month) = (SELECT max(month) FROM m) AS is_open
+FROM begins GROUP BY store_id, product_id, run"""

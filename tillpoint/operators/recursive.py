@@ -11,8 +11,9 @@ large the order tables grow; the tree arrays are broadcast once.
 
 Inside the loop lags are calendar-day lookups, rolling frames may be partial
 (standard deviation 0 for a single value), and the EWM and year-over-year
-features are updated after every prediction. In the ``absolute`` mode the fed
-back value is ``max(prediction, 0)``.
+features are updated after every prediction. ``MODES`` lists how the model's
+output becomes the day's value, which is fed back: it may stand for revenue, or
+for its ratio to the revenue a year earlier or to the seasonal model.
 """
 
 from __future__ import annotations
@@ -30,6 +31,37 @@ LOG_SOURCES = (f"{FT.TARGET}_lag_7", f"{FT.TARGET}_lag_30", f"{FT.TARGET}_lag_36
 EWM_COLUMNS = tuple(f"{FT.TARGET}_ewm_{s}" for s in FT.SPANS)
 
 
+#: Least ratio that a ratio model may predict, and the boosted model's share in a blend.
+LEAST_RATIO, BLEND_SHARE = 0.1, 0.7
+
+
+def _absolute(g: float, seasonal: float, year_ago: float) -> float:
+    return max(g, 0.0)
+
+
+def _yoy_ratio(g: float, seasonal: float, year_ago: float) -> float:
+    return max(g, LEAST_RATIO) * year_ago if year_ago > 0 else 0.0
+
+
+def _baseline_ratio(g: float, seasonal: float, year_ago: float) -> float:
+    return max(g, LEAST_RATIO) * seasonal if seasonal > 0 else max(g, 0.0)
+
+
+def _blend(g: float, seasonal: float, year_ago: float) -> float:
+    return BLEND_SHARE * max(g, 0.0) + (1 - BLEND_SHARE) * max(seasonal, 0.0)
+
+
+#: Day's value from the model's output, the seasonal fit and the revenue 365 days earlier (NaN if missing).
+MODES = {"absolute": _absolute, "yoy_ratio": _yoy_ratio, "baseline_ratio": _baseline_ratio, "blend": _blend}
+YEAR = 365
+
+
+def check_mode(mode: str) -> str:
+    if mode not in MODES:
+        raise ValueError(f"unknown forecast mode: {mode}; known are {', '.join(MODES)}")
+    return mode
+
+
 def history_features() -> list[str]:
     """Feature columns that the recursion rebuilds from the series itself."""
     return (list(FT.LAG_ROLL_YOY_COLUMNS) + list(EWM_COLUMNS) + [f"log_{c}" for c in LOG_SOURCES])
@@ -72,7 +104,7 @@ def day_features(series: np.ndarray, i: int, ewm: dict[int, float]) -> dict[str,
 
 
 def _run_store(forest: Forest, features: list[str], mode: str):
-    hist_cols = set(history_features())
+    hist_cols, value_of = set(history_features()), MODES[mode]
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("date")
@@ -88,6 +120,7 @@ def _run_store(forest: Forest, features: list[str], mode: str):
         static = future[[c for c in features if c not in hist_cols]].astype("float64").to_numpy(na_value=np.nan)
         static_idx = [c for c in features if c not in hist_cols]
         fut_pos = pos[pdf["is_future"].to_numpy()]
+        seasonal = np.nan_to_num(future["seasonal_fit"].to_numpy(dtype="float64", na_value=np.nan), nan=0.0)
         preds, fed = np.empty(len(future)), np.empty(len(future))
         x = np.empty(len(features))
         where = {c: k for k, c in enumerate(features)}
@@ -99,7 +132,7 @@ def _run_store(forest: Forest, features: list[str], mode: str):
             for k, c in enumerate(static_idx):
                 x[where[c]] = static[r, k]
             g = forest.predict_one(x)
-            value = max(g, 0.0) if mode == "absolute" else g
+            value = value_of(g, seasonal[r], series[i - YEAR] if i >= YEAR else np.nan)
             preds[r], fed[r] = g, value
             series[i] = value
             for s in FT.SPANS:
@@ -115,18 +148,20 @@ def recursive_forecast(spark: SparkSession, nodes: pd.DataFrame, features: list[
     """One row per (store, horizon date): raw model output and the value fed back.
 
     ``history`` holds (store_id, date, y); ``future`` holds (store_id, date)
-    and every feature that does not depend on the series itself.
+    and every feature that does not depend on the series itself, the seasonal
+    model's ``yhat`` among them.
     """
-    if mode != "absolute":
-        raise ValueError(f"unknown forecast mode: {mode}")
+    check_mode(mode)
     missing = [c for c in features if c not in set(history_features()) and c not in future.columns]
     if missing:
         raise ValueError(f"horizon rows lack features: {missing}")
     forest = spark.sparkContext.broadcast(Forest(nodes))
     static = [c for c in features if c not in set(history_features())]
     past = history.select("store_id", "date", F.col(y).cast("double").alias("y"), F.lit(False).alias("is_future"),
+                          F.lit(None).cast("double").alias("seasonal_fit"),
                           *[F.lit(None).cast("double").alias(c) for c in static])
     ahead = future.select("store_id", "date", F.lit(None).cast("double").alias("y"), F.lit(True).alias("is_future"),
+                          F.col("yhat").cast("double").alias("seasonal_fit"),
                           *[F.col(c).cast("double").alias(c) for c in static])
     both = past.unionByName(ahead)
 

@@ -160,11 +160,22 @@ def time_to_review(reviews: DataFrame, orders: DataFrame, deliveries: DataFrame,
                     "median", "q3", "within_7", "median_from_delivery"))
 
 
-def delivery_impact(reviews: DataFrame, deliveries: DataFrame, max_days: int = 60, late_q: float = 0.9) -> DataFrame:
+def with_transit(reviews: DataFrame, deliveries: DataFrame, max_days: int) -> DataFrame:
+    """Reviews of orders delivered within ``max_days`` of shipping, with the days it took."""
     tr = (deliveries.where(F.col("ship_date").isNotNull() & F.col("delivery_date").isNotNull())
           .groupBy("order_id").agg(F.datediff(F.max("delivery_date"), F.min("ship_date")).alias("transit")))
-    j = (reviews.select("order_id", "rating").join(tr, "order_id")
+    return (reviews.select("order_id", "rating").join(tr, "order_id")
          .where((F.col("transit") >= 0) & (F.col("transit") <= max_days)))
+
+
+def delivery_rating_counts(reviews: DataFrame, deliveries: DataFrame, max_days: int = 60, last_bin: int = 30) -> DataFrame:
+    """Reviews per delivery time and rating; ``last_bin`` stands for that many days or more."""
+    transit = F.least("transit", F.lit(last_bin)).cast("int").alias("transit_days")
+    return with_transit(reviews, deliveries, max_days).groupBy(transit, "rating").agg(F.count("*").alias("n_reviews"))
+
+
+def delivery_impact(reviews: DataFrame, deliveries: DataFrame, max_days: int = 60, late_q: float = 0.9) -> DataFrame:
+    j = with_transit(reviews, deliveries, max_days)
     thr = j.agg(F.percentile("transit", late_q).alias("threshold"))
     j = j.crossJoin(F.broadcast(thr)).withColumn("late", F.col("transit") >= F.col("threshold"))
     label, idx = right_closed_bands("transit", TRANSIT_EDGES, TRANSIT_LABELS)
@@ -406,3 +417,9 @@ k AS (SELECT mean_rating, least(rev_per_order, cap) AS capped, cap FROM ps, c),
 f AS (SELECT max(cap) AS cap, count(*) AS n, regr_sxy(capped, mean_rating) / nullif(sqrt(regr_sxx(capped, mean_rating) * regr_syy(capped, mean_rating)), 0) AS r,
              regr_slope(capped, mean_rating) AS slope, regr_intercept(capped, mean_rating) AS intercept FROM k)
 SELECT * FROM b, f"""
+
+DELIVERY_RATING_COUNTS_SQL = "WITH " + REVIEWS + """,
+tr AS (SELECT order_id, datediff('day', min(ship_date), max(delivery_date)) AS transit FROM deliveries
+       WHERE ship_date IS NOT NULL AND delivery_date IS NOT NULL GROUP BY 1)
+SELECT CAST(least(transit, 30) AS INT) AS transit_days, rating, count(*) AS n_reviews
+FROM rv JOIN tr USING (order_id) WHERE transit BETWEEN 0 AND 60 GROUP BY 1, 2"""

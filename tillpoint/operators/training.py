@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from . import boosting as B
@@ -85,13 +85,46 @@ def train_folds(base: DataFrame, daily: DataFrame, k: int = 5, params: dict | No
     return out, final
 
 
+def last_dates(dates: DataFrame, n: int) -> tuple[DataFrame, DataFrame]:
+    """The last ``n`` of ``dates``, and those before them."""
+    ranked = dates.withColumn("r", F.row_number().over(Window.orderBy(F.desc("date"))))  # calendar-bounded
+    return ranked.where(F.col("r") <= n).select("date"), ranked.where(F.col("r") > n).select("date")
+
+
+def interval_coverage(base: DataFrame, daily: DataFrame, n_holdout: int = 180, k: int = 5, band=(0.1, 0.9),
+                      params: dict | None = None, parallelism: int = 6) -> DataFrame:
+    """Share of holdout days on which revenue falls inside the prediction plus a band of earlier residuals, per store.
+
+    The residuals are those of ``k`` walk-forward folds over the complete dates
+    before the holdout, each predicted by a model that hadn't seen them.
+    """
+    hold, before = (cut_lineage(d) for d in last_dates(M.complete_dates(base, FT.LAG_ROLL_YOY_COLUMNS), n_holdout))
+    splits = cut_lineage(M.walk_forward_splits(before, k))
+    fold = lambda i, role: splits.where((F.col("fold") == i) & (F.col("role") == role)).select("date")
+    parts = [(fold(i, "train"), fold(i, "valid")) for i in range(1, k + 1)] + [(before, hold)]
+
+    def predicted(train_dates: DataFrame, test_dates: DataFrame) -> DataFrame:
+        frame, _, _ = fold_frame(base, daily, train_dates)
+        features = MX.feature_columns(frame)
+        model = B.fit_gbt(frame.join(F.broadcast(train_dates), "date", "left_semi"), features, "revenue", params)
+        rows = frame.join(F.broadcast(test_dates), "date", "left_semi")
+        return cut_lineage(B.predict(model, rows, features).select(
+            F.col("store_id").cast("bigint").alias("store_id"), (F.col("revenue").cast("double") - F.col("prediction")).alias("residual")))
+
+    *folds, tested = B.run_concurrently(base.sparkSession, [lambda p=p: predicted(*p) for p in parts], parallelism)
+    # A store has one residual a day, so exact percentiles stay small.
+    edges = reduce(DataFrame.unionByName, folds).groupBy("store_id").agg(
+        F.count("*").alias("n_residuals"), F.percentile("residual", band[0]).alias("lower_residual"),
+        F.percentile("residual", band[1]).alias("upper_residual"))
+    inside = F.col("residual").between(F.col("lower_residual"), F.col("upper_residual"))
+    return tested.join(edges, "store_id").groupBy("store_id", "n_residuals", "lower_residual", "upper_residual").agg(
+        F.count("*").alias("n"), F.avg(inside.cast("double")).alias("coverage"))
+
+
 def holdout(base: DataFrame, daily: DataFrame, n_holdout: int = 180, params: dict | None = None) -> DataFrame:
     """Fit on complete dates before the last ``n_holdout``; score those with their true lags."""
     dates = M.complete_dates(base, FT.LAG_ROLL_YOY_COLUMNS)
-    from pyspark.sql import Window
-    ranked = dates.withColumn("r", F.row_number().over(Window.orderBy(F.desc("date"))))  # calendar-bounded
-    hold = ranked.where(F.col("r") <= n_holdout).select("date")
-    train_dates = ranked.where(F.col("r") > n_holdout).select("date")
+    hold, train_dates = last_dates(dates, n_holdout)
     frame, _, _ = fold_frame(base, daily, train_dates)
     features = MX.feature_columns(frame)
     train = cut_lineage(frame.join(F.broadcast(train_dates), "date", "left_semi"))

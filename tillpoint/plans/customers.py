@@ -2,8 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import math
+
+from pyspark.sql import functions as F
+
+from ..operators import churn as CH
 from ..operators import customers as C
-from . import context
+from ..session import cut_lineage
+from ..sources import storage
+from . import context, saved_path
 
 
 def signups_by_year(spark, root):
@@ -80,3 +88,20 @@ def ltv_quantiles_approx(spark, root):
 def monthly_active_customers_approx(spark, root):
     _, p = context(spark, root)
     return C.monthly_active_customers_approx(p.orders)
+
+
+def churn_risk_scores(spark, root):
+    """Risk of every buying customer at the last order date, and at a test date whose outcome is known.
+
+    Saves the model beside the others, for later scoring.
+    """
+    t, p = context(spark, root)
+    events = cut_lineage(CH.customer_events(p.orders, p.order_values, t.refunds.distinct()))
+    end, gap = events.agg(F.max("order_date")).first()[0], C.inter_order_gaps(p.orders).first()["p75"]
+    if end is None or gap is None:
+        raise ValueError("churn needs customers who ordered more than once")
+    horizon = math.ceil(gap)
+    at = lambda steps: CH.state_at(events, t.shoppers, end - dt.timedelta(days=steps * horizon), horizon, known=steps > 0)
+    model = CH.fit_churn(at(2))
+    model.write().save(storage.next_path(spark, saved_path(spark, root, "churn_models")))
+    return CH.score_churn(model, at(1).unionByName(at(0)))

@@ -54,6 +54,12 @@ def seasonal_model_fit(spark, root):
     return SE.fit_seasonal(p.daily)
 
 
+def holiday_effects(spark, root):
+    _, p = context(spark, root)
+    daily = _daily(p)
+    return SE.holiday_effects(daily, SE.fit_seasonal(daily))
+
+
 def seasonal_components(spark, root):
     _, p = context(spark, root)
     daily = _daily(p)
@@ -120,8 +126,9 @@ def forecast_metrics(spark, root):
 
 
 def walk_forward_splits(spark, root):
-    t, p = context(spark, root)
-    x = feature_matrix_frame(t, p, _daily(p))
+    _, p = context(spark, root)
+    history = {**FT.lag_rolling_columns("revenue"), **FT.yoy_columns("revenue")}
+    x = p.daily.select("date", *(c.alias(name) for name, c in history.items()))
     return M.walk_forward_splits(M.complete_dates(x, FT.LAG_ROLL_YOY_COLUMNS))
 
 

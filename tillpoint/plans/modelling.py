@@ -7,11 +7,13 @@ bundle trains the final models first.
 
 from __future__ import annotations
 
-import hashlib
 import os
+from functools import reduce
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..operators import backtest as BT
 from ..operators import boosting as B
 from ..operators import covariates as X
 from ..operators import evaluation as M
@@ -21,17 +23,17 @@ from ..operators import features as FT
 from ..operators import inventory as I
 from ..operators import matrix as MX
 from ..operators import promotions as P
+from ..operators import sampling as SA
 from ..operators import seasonal as SE
 from ..operators import training as TR
-from ..session import checkpoint_dir, cut_lineage
+from ..session import cut_lineage
 from ..sources import storage
-from . import context
+from . import context, saved_path
 from .forecasting import horizon_covariates
 
 
 def bundle_path(spark, root: str) -> str:
-    tag = hashlib.sha1(storage.qualified(spark, root).encode()).hexdigest()[:12]
-    return os.path.join(checkpoint_dir(spark), "tillpoint", "models", tag)
+    return saved_path(spark, root, "models")
 
 
 def base_matrix(t, p, daily):
@@ -56,7 +58,7 @@ def forecast_model_training(spark, root):
 
 def ensure_bundle(spark, root):
     path = bundle_path(spark, root)
-    if not B.bundle_ready(spark, path):
+    if not B.latest_bundle(spark, path):
         _, _, daily, base = _inputs(spark, root)
         all_dates = TR.positions(base).select("date").distinct()
         frame, means, coefs = TR.fold_frame(base, daily, all_dates)
@@ -65,7 +67,7 @@ def ensure_bundle(spark, root):
         fitted = B.run_concurrently(spark, [lambda tg=tg: B.fit_gbt(train, features, tg) for tg in TR.TARGETS], len(TR.TARGETS))
         models = dict(zip(TR.TARGETS, fitted))
         B.save_bundle(spark, path, models, features, means, coefs)
-    return path
+    return B.latest_bundle(spark, path)
 
 
 def scoring_frame(spark, root):
@@ -94,6 +96,11 @@ def holdout_metrics(spark, root):
     return TR.holdout(base, daily)
 
 
+def forecast_interval_coverage(spark, root):
+    _, _, daily, base = _inputs(spark, root)
+    return TR.interval_coverage(base, daily)
+
+
 def feature_importance(spark, root):
     path = ensure_bundle(spark, root)
     _, conf, _, _ = B.load_bundle(spark, path)
@@ -107,15 +114,54 @@ def _nodes(spark, path, target="revenue"):
 def forecast_explanations(spark, root, sample_rows: int | None = None):
     """Mean |Shapley value| per feature of the revenue model over complete training rows.
 
-    ``sample_rows`` optionally draws that many rows (seed 42) for a quick look;
-    by default every complete row is attributed.
+    ``sample_rows`` optionally draws that many rows for a quick look; by default
+    every complete row is attributed. Writes phi for every row and feature beside
+    the saved models.
     """
     _, conf, rows, path = scoring_frame(spark, root)
     features = conf["features"]
     if sample_rows:
-        rows = rows.orderBy(F.rand(42)).limit(sample_rows)
-    attr = cut_lineage(SH.attributions(spark, _nodes(spark, path), rows, features))
-    return SH.rank_features(attr, features)
+        rows = SA.sample_rows(rows, sample_rows, ("store_id", "date"))
+    stored = storage.next_path(spark, saved_path(spark, root, "attributions"))
+    SH.attributions(spark, _nodes(spark, path), rows, features).write.parquet(stored)
+    return SH.rank_features(spark.read.parquet(stored), features)
+
+
+def explanation_sample(spark, root, n: int = 500, seed: int = 42):
+    """The rows on which predictions are explained when explaining all takes too long."""
+    _, _, _, base = _inputs(spark, root)
+    rows = base.join(TR.positions(base).select("date").distinct(), "date", "left_semi")
+    return SA.sample_rows(rows, n, ("store_id", "date"), seed).select(F.col("store_id").cast("bigint"), "date", "revenue")
+
+
+def forecast_mode_backtest(spark, root, modes=tuple(R.MODES), params: dict | None = None):
+    """Forecasts of the last 548 known days in every mode, made from what was known before them.
+
+    Writes mae, rmse and r2 per store and mode beside the saved models.
+    """
+    for mode in modes:
+        R.check_mode(mode)
+    t, p = context(spark, root)
+    daily = cut_lineage(p.daily)
+    origin = daily.agg(F.date_sub(F.max("date"), X.HORIZON_DAYS)).first()[0]
+    known = BT.KnownUntil(t, p, origin)
+    past = cut_lineage(known.daily)
+    base = base_matrix(known, known, past)
+    dates = cut_lineage(TR.positions(base).select("date").distinct())
+    frame, means, coefs = TR.fold_frame(base, past, dates)
+    features = MX.feature_columns(frame)
+    models = BT.fit_labels(cut_lineage(frame.join(F.broadcast(dates), "date", "left_semi")), features, modes, params)
+    future = cut_lineage(horizon_frame(known, known, past, means, coefs))
+    forests = {label: B.model_nodes(spark, model) for label, model in models.items()}
+    as_long = lambda df: df.withColumn("store_id", F.col("store_id").cast("bigint"))
+    parts = [R.recursive_forecast(spark, forests[BT.LABELS[mode]], features, as_long(past), as_long(future), mode).select(
+        "store_id", F.lit(mode).alias("mode"), "date", F.col("value").alias("prediction")) for mode in modes]
+    actual = as_long(daily).select("store_id", "date", F.col("revenue").cast("double").alias("actual"))
+    result = cut_lineage(reduce(DataFrame.unionByName, parts).join(actual, ["store_id", "date"]).select(
+        "store_id", "mode", "date", "prediction", "actual"))
+    M.metrics(result, predicted="prediction", keys=("store_id", "mode")).write.parquet(
+        storage.next_path(spark, saved_path(spark, root, "backtests")))
+    return result
 
 
 def horizon_frame(t, p, daily, means, coefs):
@@ -128,8 +174,7 @@ def horizon_frame(t, p, daily, means, coefs):
 
 
 def forecast_path(spark, root: str) -> str:
-    return os.path.join(os.path.dirname(bundle_path(spark, root)).replace("models", "forecasts"),
-                        os.path.basename(bundle_path(spark, root)))
+    return saved_path(spark, root, "forecasts")
 
 
 def recursive_revenue_forecast(spark, root, out: str | None = None):

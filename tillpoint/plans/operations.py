@@ -42,6 +42,11 @@ def stockout_recovery(spark, root):
     return I.stockout_recovery(I.stockout_loss(p.stock, t.dim("catalog")))
 
 
+def replenishment_alerts(spark, root):
+    _, p = context(spark, root)
+    return I.replenishment_alerts(p.stock)
+
+
 def monthly_traffic(spark, root):
     _, p = context(spark, root)
     return V.monthly_traffic(p.traffic)

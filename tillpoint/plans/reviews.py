@@ -36,6 +36,11 @@ def delivery_impact(spark, root):
     return E.delivery_impact(p.reviews, t.deliveries)
 
 
+def delivery_rating_counts(spark, root):
+    t, p = context(spark, root)
+    return E.delivery_rating_counts(p.reviews, t.deliveries)
+
+
 def promo_satisfaction(spark, root):
     _, p = context(spark, root)
     return E.promo_satisfaction(p.reviews, p.lines)

@@ -2,33 +2,24 @@
 
 from __future__ import annotations
 
-import hashlib
-import os
-
 from ..operators import orders_merge as OM
 from ..operators import quality as Q
 from ..operators import sales as S
+from ..operators import sales_fact as SF
 from ..operators.prep import order_values as order_values_op
-from ..session import checkpoint_dir
 from ..sources import storage
 from ..sources.ingest import raw_table_ingest as ingest_op
 from ..sources.schemas import TABLE_NAMES
-from . import context
-
-
-def _scratch(spark, root: str, what: str) -> str:
-    """A folder in the shared checkpoint area, fixed for a given source root."""
-    tag = hashlib.sha1(storage.qualified(spark, root).encode()).hexdigest()[:12]
-    return os.path.join(checkpoint_dir(spark), "tillpoint", what, tag)
+from . import context, saved_path
 
 
 def raw_table_ingest(spark, root):
-    return ingest_op(spark, root, _scratch(spark, root, "raw_cache"))
+    return ingest_op(spark, root, saved_path(spark, root, "raw_cache"))
 
 
 def current_orders_upsert(spark, root):
     t, _ = context(spark, root)
-    table = _scratch(spark, root, "current_orders")
+    table = saved_path(spark, root, "current_orders")
     OM.apply_batch(spark, table, t.purchases)
     return OM.current_orders_view(OM.read_current(spark, table))
 
@@ -36,7 +27,7 @@ def current_orders_upsert(spark, root):
 def daily_sales_build(spark, root):
     """Writes the dense daily series to the shared folder and returns the stored table."""
     _, p = context(spark, root)
-    out = _scratch(spark, root, "daily_sales")
+    out = saved_path(spark, root, "daily_sales")
     p.daily.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
@@ -110,6 +101,14 @@ def date_gaps(spark, root):
 def data_quality_audit(spark, root):
     """Writes the findings table to the shared folder and returns the stored rows."""
     t, _ = context(spark, root)
-    out = _scratch(spark, root, "data_quality_findings")
+    out = saved_path(spark, root, "data_quality_findings")
     Q.data_quality_audit({n: t[n] for n in TABLE_NAMES}).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
+
+
+def sales_fact_build(spark, root):
+    """Writes the enriched order lines and, beside them, those of unknown orders or products."""
+    t, p = context(spark, root)
+    one = lambda df, key: df.dropDuplicates([key])
+    checked = SF.checked_lines(p.lines, p.orders, one(t.catalog, "product_id"), one(t.shoppers, "customer_id"), one(t.zip_regions, "zip"))
+    return SF.write_sales_fact(checked, storage.next_path(spark, saved_path(spark, root, "sales_fact")))[0]
