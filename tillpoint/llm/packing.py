@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillpoint.llm.text import stored
+from tillpoint.llm.text import give_back_memory, stored
 
 WINDOW = 1024
 OPEN_WINDOWS = 64
@@ -169,6 +169,8 @@ def _pack(spec, end_id: int, window: int, open_windows: int):
             number += 1
         if rows:
             yield _batch(rows)
+        del tokenizer, state, rows
+        give_back_memory()
 
     return run
 
