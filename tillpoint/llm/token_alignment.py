@@ -32,10 +32,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillpoint.llm.text import stored
+from tillpoint.llm.text import give_back_memory, stored
 
 #: Units and characters of them that a task remembers before it starts anew.
-UNITS_HELD, CHARS_HELD = 400_000, 1 << 25
+UNITS_HELD, CHARS_HELD = 150_000, 1 << 24
 FREQUENT = 200_000
 UNITS_AT_ONCE = 4096
 #: After an id: more of the group, the other side, the next group, the next unit.
@@ -234,6 +234,8 @@ def _align(spec_a, model_b):
         yield counts(*table.counted(vector))
         used = np.flatnonzero(vector)
         yield counts(used << 32 | pair.same[used], vector[used])
+        del table, pair
+        give_back_memory()
 
     return run
 
