@@ -5,10 +5,11 @@ doc_id, are joined in twos level by level until one digest is left, its subroot;
 the subroots, in order of language, are joined alike to the root. A last node
 without a partner is digested alone.
 
-The tree is stored as node rows that name their parent and sibling. To check
-rows, a recursive query climbs from all of them at once: each step appends the
-sibling it meets to a row's proof and folds the row's digest with it, until the
-root is reached. A row that was changed ends at another digest.
+The tree is built eight levels at a time and stored as rows of nodes, each linked
+to the parent that ends its eight levels and holding the siblings on the way. To
+check rows, a recursive query climbs from all of them at once: each step appends
+the siblings it meets to a row's proof and folds the row's digest with them, until
+the root is reached. A row that was changed ends at another digest.
 
 Rows that share a doc_id are ordered by their leaf. A null field counts as such,
 unlike an empty one; rows without an id or language come first. Extra columns are
@@ -28,14 +29,14 @@ STEP = 8
 #: Tree number of the subroots' own tree.
 TOP = -1
 _CLIMB = """
-WITH RECURSIVE climb (leaf, node, step, sibling, folded) AS (
-    SELECT leaf, node, 0, CAST(NULL AS BINARY), unhex(received) FROM {leaves}
+WITH RECURSIVE climb (leaf, node, step, siblings, folded) AS (
+    SELECT leaf, node, 0, CAST(ARRAY() AS ARRAY<STRUCT<digest: BINARY, is_left: BOOLEAN>>), unhex(received) FROM {leaves}
     UNION ALL
-    SELECT c.leaf, n.parent, c.step + 1, n.sibling,
-           unhex(sha2(lower(hex(CASE WHEN n.node.place % 2 = 0 THEN concat(c.folded, coalesce(n.sibling, X'')) ELSE concat(n.sibling, c.folded) END)), 256))
+    SELECT c.leaf, n.parent, c.step + 1, n.siblings, aggregate(n.siblings, c.folded, (folded, s) ->
+        unhex(sha2(lower(hex(if(s.is_left, concat(s.digest, folded), concat(folded, coalesce(s.digest, X''))))), 256)))
     FROM climb c JOIN {nodes} n ON n.node = c.node
 )
-SELECT leaf, step, sibling, folded FROM climb
+SELECT leaf, step, siblings.digest AS siblings, folded FROM climb
 """
 
 
@@ -59,22 +60,24 @@ def _parents(nodes: str) -> Column:
                        lambda i: F.sha2(F.concat(F.get(nodes, 2 * i), F.coalesce(F.get(nodes, 2 * i + 1), F.lit(""))), 256))
 
 
-def _rows(level: int, k: int) -> Column:
-    """Node rows of a block's k-th level; null if the block ends below it."""
-    tree, nodes = F.col("tree"), f"level{k}"
-    # The last two nodes of a tree link to the subroots' tree.
-    ends = (F.col("size") <= 1 << STEP) & (F.col("height") == k + 1)
+def _linked(level: int) -> Column:
+    """Rows of a block's lowest nodes: node, parent above the block, and the siblings from one to the other."""
+    tree = F.col("tree")
+    # The last digest of a tree is a node of the subroots' tree.
+    parent = F.when(F.col("size") <= 1 << STEP, _node(TOP, 0, tree)).otherwise(_node(tree, level + STEP, F.col("block")))
 
     def row(_: Column, i: Column) -> Column:
-        place = F.shiftleft("block", STEP - k) + i
-        parent = F.when(ends, _node(TOP, 0, tree)).otherwise(_node(tree, level + k + 1, F.shiftright(place, 1)))
-        return F.struct(_node(tree, level + k, place).alias("node"), parent.alias("parent"), F.unhex(F.get(nodes, i.bitwiseXOR(F.lit(1)))).alias("sibling"))
+        siblings = [F.when(F.col("height") > k, F.struct(
+            F.unhex(F.get(f"level{k}", F.shiftright(i, k).bitwiseXOR(F.lit(1)))).alias("digest"),
+            (F.shiftright(i, k) % 2 == 1).alias("is_left"))) for k in range(STEP)]
+        return F.struct(_node(tree, level, F.shiftleft("block", STEP) + i).alias("node"), parent.alias("parent"),
+                        F.array_compact(F.array(*siblings)).alias("siblings"))
 
-    return F.when(F.col("height") > k, F.transform(nodes, row))
+    return F.transform("level0", row)
 
 
 def build_levels(leaves: DataFrame) -> tuple[DataFrame | None, DataFrame]:
-    """Node rows (node, parent, sibling) over ``leaves`` (tree, place, digest, size), and the digest that each tree ends in.
+    """Node rows (node, parent, siblings) over ``leaves`` (tree, place, digest, size), and the digest that each tree ends in.
 
     ``size`` is the number of the tree's leaves. The last digest of a tree has
     the parent link (TOP, 0, tree) and no row of its own.
@@ -88,8 +91,7 @@ def build_levels(leaves: DataFrame) -> tuple[DataFrame | None, DataFrame]:
         for k in range(STEP):
             blocks = blocks.withColumn(f"level{k + 1}", F.when(F.col("height") > k, _parents(f"level{k}")))
         blocks = stored(blocks)
-        rows = [_rows(level, k) for k in range(STEP)]
-        found = blocks.select(F.inline(F.flatten(F.filter(F.array(*rows), lambda x: x.isNotNull()))))
+        found = blocks.where("height > 0").select(F.inline(_linked(level)))
         top = F.get(F.coalesce(*(F.col(f"level{k}") for k in range(STEP, -1, -1))), F.lit(0))
         ended = blocks.where(F.col("size") <= 1 << STEP).select("tree", top.alias("digest"))
         nodes, tops = (found, ended) if nodes is None else (nodes.unionByName(found), tops.unionByName(ended))
@@ -142,8 +144,8 @@ def audit(docs: DataFrame, received: dict[str, str] | None = None) -> DataFrame:
     finally:
         spark.conf.set(setting, limit)
     proofs = climbed.groupBy("leaf").agg(
-        F.array_sort(F.collect_list(F.struct("step", "sibling"))).alias("path"), F.lower(F.hex(F.max_by("folded", "step"))).alias("folded_root"))
-    proofs = proofs.select("leaf.*", "folded_root", F.sha2(F.array_join(F.transform("path.sibling", lambda s: F.lower(F.hex(s))), ""), 256).alias("proof_sha256"))
+        F.array_sort(F.collect_list(F.struct("step", "siblings"))).alias("path"), F.lower(F.hex(F.max_by("folded", "step"))).alias("folded_root"))
+    proofs = proofs.select("leaf.*", "folded_root", F.sha2(F.array_join(F.transform(F.flatten("path.siblings"), lambda s: F.lower(F.hex(s))), ""), 256).alias("proof_sha256"))
     return leaves.join(proofs, ["tree", "place"]).join(subroots.withColumnRenamed("digest", "subroot"), "tree").crossJoin(
         root.select(F.col("digest").alias("root"))).select(
         "doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
