@@ -245,3 +245,14 @@ def test_nearest_codes_match_a_full_scan(spark):
         exact = sorted(((codes[q] ^ c) % (1 << 64)).bit_count() * 1000 + i for i, c in enumerate(codes) if i != q and c is not None)[:5]
         assert [d * 1000 + i for d, i in got[q]] == exact
     assert hamming_search.nearest_codes(frame.limit(0), frame.limit(0)).count() == 0
+
+
+def test_special_tokens_in_a_text_get_their_own_id(spark):
+    # Made-up text that spells out a special token.
+    text = "one <|endoftext|> two<|endoftext|>"
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    from tokenizers import Tokenizer
+
+    pieces = packing.pack_documents(spark.createDataFrame([(1, text)], "doc_id bigint, text string"), file).orderBy("start").collect()
+    got = np.frombuffer(b"".join(p.ids for p in pieces), "<u4").tolist()
+    assert got == Tokenizer.from_file(file).encode(text, add_special_tokens=False).ids + [0] and got.count(50256) == 2
