@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillpoint.llm.text import free_name, stored
+from tillpoint.llm.text import free_name, in_slices, stored
 
 NO_ID = -(1 << 63)
 DROP, OPEN, EDGE = 0, 1, 2
@@ -42,7 +42,7 @@ def line_keys(min_chars: int):
     @F.arrow_udf(_LINES)
     def keys(texts: pa.Array) -> pa.Array:
         digests, positions, ends = [], [], [0]
-        for text in texts.to_pylist():
+        for text in in_slices(texts):
             for i, line in enumerate((text or "").encode().split(b"\n")):
                 line = line.strip(b" \t\n\x0b\x0c\r")
                 if len(line) >= min_chars and len(line.decode()) >= min_chars:
@@ -144,7 +144,7 @@ def _bitmap(positions: pa.Array) -> pa.Array:
 @F.arrow_udf(_APPLIED)
 def _apply(texts: pa.Array, bitmaps: pa.Array) -> pa.Array:
     kept, n_lines, n_dropped = [], [], []
-    for text, bitmap in zip(texts.to_pylist(), bitmaps.to_pylist()):
+    for text, bitmap in zip(in_slices(texts), in_slices(bitmaps)):
         total, gone = (text or "").count("\n") + 1, 0
         if bitmap is not None:
             keep = np.unpackbits(np.frombuffer(zlib.decompress(bitmap), np.uint8), bitorder="little")

@@ -30,7 +30,7 @@ from tillpoint.llm.text import give_back_memory, stored
 
 WINDOW = 1024
 OPEN_WINDOWS = 64
-CACHED_WORDS = 400_000
+CACHED_WORDS = 250_000
 _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, leftover boolean, ids binary"
 
 
@@ -153,8 +153,8 @@ def _pack(spec, end_id: int, window: int, open_windows: int):
         tokenizer, state = WordCache(spec.value), OpenWindows(window, open_windows)
         number, rows = TaskContext.get().partitionId() << 36, []
         for batch in batches:
-            for first in range(0, batch.num_rows, 1024):
-                part = batch.slice(first, 1024)
+            for first in range(0, batch.num_rows, 512):
+                part = batch.slice(first, 512)
                 texts = [t or "" for t in part.column(1).to_pylist()]
                 for doc, ids in zip(part.column(0).to_pylist(), tokenizer.encode(texts)):
                     ids += end

@@ -61,6 +61,12 @@ def give_back_memory() -> None:
         trim(0)
 
 
+def in_slices(values: pa.Array, rows: int = 256) -> Iterator:
+    """Python values of an array, made a few rows at a time, as a batch of long texts would need much memory at once."""
+    for first in range(0, len(values), rows):
+        yield from values.slice(first, rows).to_pylist()
+
+
 def crc32_of_id(doc_id: str | Column) -> Column:
     """Checksum of an id written as text; a stable way to deal documents into folds."""
     return F.crc32(F.col(doc_id).cast("string") if isinstance(doc_id, str) else doc_id.cast("string"))
