@@ -28,15 +28,20 @@ FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 STEP = 8
 #: Tree number of the subroots' own tree.
 TOP = -1
-_CLIMB = """
+#: A digest joined with its siblings, one after another.
+_FOLDED = """aggregate({siblings}, {digest}, (folded, s) ->
+    unhex(sha2(lower(hex(if(s.is_left, concat(s.digest, folded), concat(folded, coalesce(s.digest, X''))))), 256)))"""
+#: The only leaf of a language has no row in ``bottom`` and starts among the subroots.
+_CLIMB = f"""
 WITH RECURSIVE climb (leaf, node, step, siblings, folded) AS (
-    SELECT leaf, node, 0, CAST(ARRAY() AS ARRAY<STRUCT<digest: BINARY, is_left: BOOLEAN>>), unhex(received) FROM {leaves}
+    SELECT l.leaf, coalesce(b.parent, l.node), 0, b.siblings,
+           {_FOLDED.format(siblings="coalesce(b.siblings, array())", digest="unhex(l.received)")}
+    FROM {{leaves}} l LEFT JOIN {{bottom}} b ON b.node = l.node
     UNION ALL
-    SELECT c.leaf, n.parent, c.step + 1, n.siblings, aggregate(n.siblings, c.folded, (folded, s) ->
-        unhex(sha2(lower(hex(if(s.is_left, concat(s.digest, folded), concat(folded, coalesce(s.digest, X''))))), 256)))
-    FROM climb c JOIN {nodes} n ON n.node = c.node
+    SELECT c.leaf, n.parent, c.step + 1, n.siblings, {_FOLDED.format(siblings="n.siblings", digest="c.folded")}
+    FROM climb c JOIN {{upper}} n ON n.node = c.node
 )
-SELECT leaf, step, siblings.digest AS siblings, folded FROM climb
+SELECT leaf, step, coalesce(siblings.digest, array()) AS siblings, folded FROM climb
 """
 
 
@@ -133,14 +138,16 @@ def audit(docs: DataFrame, received: dict[str, str] | None = None) -> DataFrame:
     leaves, trees = _placed(stored(docs.select("doc_id", "lang", leaf_digest(kept).alias("leaf"), leaf_digest(kept | (received or {})).alias("received"))))
     nodes, subroots = build_levels(leaves.select("tree", "place", F.col("leaf").alias("digest"), "size"))
     subroots = stored(subroots)
-    upper, root = build_levels(subroots.select(F.lit(TOP).alias("tree"), F.col("tree").cast("bigint").alias("place"), "digest", F.lit(trees.count()).alias("size")))
+    top, root = build_levels(subroots.select(F.lit(TOP).alias("tree"), F.col("tree").cast("bigint").alias("place"), "digest", F.lit(trees.count()).alias("size")))
     start = F.when(F.col("size") == 1, _node(TOP, 0, F.col("tree"))).otherwise(_node(F.col("tree"), 0, F.col("place")))
     leaf = F.struct("tree", "place").alias("leaf")
     # Every row climbs the whole tree, so no fixed number of rows may end the query.
     setting, limit = "spark.sql.cteRecursionRowLimit", spark.conf.get("spark.sql.cteRecursionRowLimit")
     spark.conf.set(setting, "-1")
     try:
-        climbed = stored(spark.sql(_CLIMB, leaves=leaves.select(leaf, start.alias("node"), "received"), nodes=stored(nodes.unionByName(upper))))
+        # Every row meets its leaf's node once; the levels above have a 256th of the nodes.
+        climbed = stored(spark.sql(_CLIMB, leaves=leaves.select(leaf, start.alias("node"), "received"), bottom=nodes.where("node.level = 0"),
+                                   upper=stored(nodes.where("node.level > 0").unionByName(top))))
     finally:
         spark.conf.set(setting, limit)
     proofs = climbed.groupBy("leaf").agg(
