@@ -11,10 +11,11 @@ import ctypes
 import gc
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillpoint.session import checkpoint_dir
@@ -61,6 +62,17 @@ def give_back_memory() -> None:
         trim(0)
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Run queries with another value of a session setting."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def in_slices(values: pa.Array, rows: int = 256) -> Iterator:
     """Python values of an array, made a few rows at a time, as a batch of long texts would need much memory at once."""
     for first in range(0, len(values), rows):

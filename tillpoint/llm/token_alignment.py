@@ -32,11 +32,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillpoint.llm.text import give_back_memory, stored
+from tillpoint.llm.text import give_back_memory, setting, stored
 
 #: Units and characters of them that a task remembers before it starts anew.
 UNITS_HELD, CHARS_HELD = 150_000, 1 << 24
 FREQUENT = 200_000
+#: A text may have thousands of links, so few rows go to a worker at once.
+ROWS_A_BATCH = ("spark.sql.execution.arrow.maxRecordsPerBatch", "512")
 UNITS_AT_ONCE = 4096
 #: After an id: more of the group, the other side, the next group, the next unit.
 MARKS = ",|;\0"
@@ -273,7 +275,8 @@ def align_tokens(docs: DataFrame, spec_file: str, model_file: str, frequent: int
     context = docs.sparkSession.sparkContext
     with open(spec_file, encoding="utf-8") as a, open(model_file, "rb") as b:
         tokenizers = context.broadcast(a.read()), context.broadcast(b.read())
-    texts = stored(docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(_align(*tokenizers), _TEXTS))
+    with setting(docs.sparkSession, *ROWS_A_BATCH):
+        texts = stored(docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(_align(*tokenizers), _TEXTS))
     counts = texts.where("row is null").select(F.inline(F.arrays_zip("links", "times"))).groupBy(F.col("links").alias("link")).agg(F.sum("times").alias("n"))
     counts = stored(counts.withColumn("b", F.col("link").bitwiseAND(F.lit((1 << 32) - 1))))
     most = counts.groupBy("b").agg(F.max("n").alias("most"))  # as many rows as B has ids at most
@@ -284,8 +287,9 @@ def align_tokens(docs: DataFrame, spec_file: str, model_file: str, frequent: int
     end = {"link": np.iinfo(np.int64).max, "n": 0, "best": False}
     known = context.broadcast(tuple(np.append(known[c].to_numpy(type(end[c])), end[c]) for c in end))
 
-    found = stored(texts.where("row is not null").withColumn("found", _look_up(known)("links")).select(
-        "row", "doc_id", "n_a", "n_b", "n_links", "groups_sha256", "found.*"))
+    with setting(docs.sparkSession, *ROWS_A_BATCH):
+        found = stored(texts.where("row is not null").withColumn("found", _look_up(known)("links")).select(
+            "row", "doc_id", "n_a", "n_b", "n_links", "groups_sha256", "found.*"))
     rare = found.select("row", F.explode("rare").alias("link")).groupBy("row", "link").agg(F.count("*").alias("times"))
     rare = rare.join(pairs, "link").groupBy("row").agg(
         F.sum(F.col("times") * F.col("n")).alias("rare_sum"), F.sum(F.when(F.col("best"), F.col("times")).otherwise(0)).alias("rare_best"))
