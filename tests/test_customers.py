@@ -69,3 +69,34 @@ def test_active_customers_error(spark, root):
     for row in exact.itertuples():
         est = got[(row.store_id, row.month.date() if hasattr(row.month, "date") else row.month)]
         assert abs(est - row.n) <= 0.05 * row.n
+
+
+CELLS = [(dt.date(2020, 1, 1), 10, 0, 1.0), (dt.date(2020, 1, 1), 10, 1, 0.5), (dt.date(2020, 1, 1), 10, 12, 0.2),
+         (dt.date(2020, 2, 1), 20, 1, 0.3), (dt.date(2021, 1, 1), 5, 1, 0.6), (dt.date(2021, 1, 1), 5, 12, 0.1)]
+CELL_SCHEMA = "cohort_month date, cohort_size long, period int, retention double"
+
+
+def test_cohort_quality_example(spark):
+    rows = C.cohort_quality(spark.createDataFrame(CELLS, CELL_SCHEMA), k=1).orderBy("cohort_month").collect()
+    assert [r.m1 for r in rows] == [0.5, 0.3, 0.6] and [r.m12 for r in rows] == [0.2, None, 0.1]
+    assert [r.year_mean_m1 for r in rows] == pytest.approx([0.4, 0.4, 0.6])
+    assert all(r.improving for r in rows) and rows[0].mean_decay == pytest.approx(0.4)
+    assert [r.is_top5 for r in rows] == [False, False, True] and [r.is_bottom5 for r in rows] == [False, True, False]
+    assert [r.best_in_periods for r in rows] == [[0, 12], [], [1]]
+
+
+def test_revenue_at_risk_example(spark):
+    curve = spark.createDataFrame([(1, -0.5, 0.5, True), (2, -0.1, 0.4, False)],
+                                  "period int, step double, mean_retention double, is_cliff boolean")
+    values = spark.createDataFrame([(100.0,), (300.0,)], "order_value double")
+    r = C.revenue_at_risk(spark.createDataFrame(CELLS, CELL_SCHEMA), curve, values).first()
+    churners = 35 / 3 * 0.5 * 0.5
+    assert (r.cliff_period, r.n_recent) == (1, 3) and r.churners == pytest.approx(churners)
+    assert r.annual_at_risk == pytest.approx(churners * 200 * 12 * 3)
+
+
+def test_channel_reallocation_example(spark):
+    channels = spark.createDataFrame([("a", 10, 100.0), ("b", 20, 40.0), ("c", 5, 70.0)],
+                                     "acquisition_channel string, n_customers long, mean_ltv double")
+    r = C.channel_reallocation(channels).first()
+    assert (r.best_channel, r.worst_channel) == ("a", "b") and r.gain == pytest.approx(20 * 0.15 * 60)

@@ -1,7 +1,7 @@
 """Data-quality checks: table profiles, date gaps and one findings table.
 
-Every check is a single aggregate or anti join per table, so the audit makes
-one pass over each fact table per kind of check and never collects keys.
+The audit reads a table once for its nulls, repeated keys and broken rules,
+and once more, with only the referring columns, for all its references.
 """
 
 from __future__ import annotations
@@ -77,53 +77,43 @@ SELECT g.*, CAST(coalesce(m.n, 0) AS BIGINT) AS n_missing, coalesce(m.missing_da
 FROM g LEFT JOIN m USING (store_id)"""
 
 
-def null_findings(name: str, df: DataFrame) -> DataFrame:
-    counts = df.agg(F.count(F.lit(1)).alias("rows_"),
-                    *[F.count_if(F.col(c).isNull()).cast("bigint").alias(c) for c in df.columns])
-    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("subject"), F.col(c).alias("n")) for c in df.columns]))
-    return (counts.select("rows_", pairs.alias("p"))
-            .select(F.lit("null").alias("check"), F.lit(name).alias("table_name"), "p.subject", "p.n", "rows_"))
+def _findings(name: str, rows: DataFrame, counts: list[tuple]) -> DataFrame:
+    """One row per (check, subject, count) of ``counts``, all from one aggregate over ``rows``."""
+    one = rows.agg(F.count(F.lit(1)).alias("rows_"), *[n.cast("bigint").alias(f"n{i}") for i, (_, _, n) in enumerate(counts)])
+    each = [F.struct(F.lit(check).alias("check"), F.lit(name).alias("table_name"), F.lit(subject).alias("subject"),
+                     F.col(f"n{i}").alias("n")) for i, (check, subject, _) in enumerate(counts)]
+    return one.select("rows_", F.explode(F.array(*each)).alias("f")).select("f.*", "rows_")
 
 
-def orphan_findings(tables: Mapping[str, DataFrame], checks=ORPHAN_CHECKS) -> list[DataFrame]:
-    out = []
-    for child, col, parent, key, null_is_orphan in checks:
-        c = tables[child].select(F.col(col).alias("k"))
-        if not null_is_orphan:
-            c = c.where(F.col("k").isNotNull())
-        keys = tables[parent].select(F.col(key).alias("k")).distinct()
-        n = c.join(keys, "k", "left_anti").agg(F.count(F.lit(1)).alias("n"))
-        out.append(n.select(F.lit("orphan").alias("check"), F.lit(child).alias("table_name"),
-                            F.lit(col).alias("subject"), "n"))
-    return out
+def column_findings(name: str, df: DataFrame, keys=KEY_CHECKS, rules=RULE_CHECKS) -> DataFrame:
+    """Nulls of every column, repeated keys and broken rules of one table."""
+    counts = [("null", c, F.count_if(F.col(c).isNull())) for c in df.columns]
+    counts += [("duplicate", key, F.count(F.lit(1)) - F.count_distinct(key) - F.max(F.col(key).isNull().cast("int")))
+               for table, key in keys if table == name]
+    counts += [("rule", label, F.count_if(F.expr(cond))) for table, label, cond in rules if table == name]
+    return _findings(name, df, counts)
 
 
-def duplicate_findings(tables: Mapping[str, DataFrame], checks=KEY_CHECKS) -> list[DataFrame]:
+def orphan_findings(tables: Mapping[str, DataFrame], checks=ORPHAN_CHECKS) -> list[DataFrame]:
+    """References to missing parents; a child's references are all looked up in one pass over it."""
     out = []
-    for name, key in checks:
-        distinct = F.count_distinct(key) + F.max(F.col(key).isNull().cast("int"))
-        n = tables[name].agg((F.count(F.lit(1)) - F.coalesce(distinct, F.lit(0))).alias("n"))
-        out.append(n.select(F.lit("duplicate").alias("check"), F.lit(name).alias("table_name"),
-                            F.lit(key).alias("subject"), "n"))
+    for child in dict.fromkeys(check[0] for check in checks):
+        own = [check[1:] for check in checks if check[0] == child]
+        rows, counts = tables[child].select(*[col for col, *_ in own]), []
+        for i, (col, parent, key, null_is_orphan) in enumerate(own):
+            known = tables[parent].select(F.col(key).alias(col)).where(F.col(col).isNotNull()).distinct()
+            rows = rows.join(known.withColumn(f"known{i}", F.lit(True)), col, "left")
+            lost = F.col(f"known{i}").isNull()
+            counts.append(("orphan", col, F.count_if(lost if null_is_orphan else lost & F.col(col).isNotNull())))
+        out.append(_findings(child, rows, counts))
     return out
 
 
-def rule_findings(tables: Mapping[str, DataFrame], checks=RULE_CHECKS) -> list[DataFrame]:
-    return [tables[name].agg(F.count_if(F.expr(cond)).cast("bigint").alias("n"))
-            .select(F.lit("rule").alias("check"), F.lit(name).alias("table_name"), F.lit(label).alias("subject"), "n")
-            for name, label, cond in checks]
-
-
 def data_quality_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Null columns, orphan references, duplicate keys and rule violations as one table."""
-    nulls = reduce(DataFrame.unionByName, [null_findings(n, df) for n, df in tables.items()])
-    sizes = nulls.select("table_name", "rows_").distinct()
-    others = reduce(DataFrame.unionByName,
-                    orphan_findings(tables) + duplicate_findings(tables) + rule_findings(tables))
-    found = nulls.drop("rows_").unionByName(others).where(F.col("n") > 0)
-    return (found.join(F.broadcast(sizes), "table_name")
-            .select("check", "table_name", "subject", F.col("n").cast("bigint").alias("n"),
-                    F.round(F.col("n") * 100.0 / F.col("rows_"), 2).alias("pct")))
+    found = reduce(DataFrame.unionByName, [column_findings(n, df) for n, df in tables.items()] + orphan_findings(tables))
+    return found.where(F.col("n") > 0).select(
+        "check", "table_name", "subject", "n", F.round(F.col("n") * 100.0 / F.col("rows_"), 2).alias("pct"))
 
 
 def _null_sql(name: str, cols: list[str]) -> str:
