@@ -166,6 +166,26 @@ def test_phrases_are_the_longest_known_ones():
             assert language_id.phrase_counts(model, [text])[0, lang] == phrases
 
 
+def test_languages_of_many_characters(spark):
+    # Made-up languages of 1,500 characters each, half of them shared; words are fixed runs of four characters.
+    rng = np.random.default_rng(8)
+    langs = {lang: ["".join(chr(0x4E00 + c) for c in rng.integers(first, first + 1500, 4)) for _ in range(600)]
+             for lang, first in (("x", 0), ("y", 750), ("z", 0x1B200))}
+    write = lambda lang, n: "".join(langs[lang][i] for i in rng.integers(0, 600, n))
+    rows = [(i, write(lang, 300), lang) for i, lang in enumerate("xyz" * 20)]
+    model = language_id.fit_languages(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"))
+    asked = [(lang, write(lang, 10)) for lang in "xyz" * 30]
+    assert [model.langs[i] for i in (language_id.phrase_counts(model, [t for _, t in asked]) * model.cost).argmin(axis=1)] == [a for a, _ in asked]
+    sample = write("x", 500)
+    one = language_id.train({"x": sample})
+    for text in (write("x", 30), write("y", 20), sample[3:90] + "a" + sample[7:30]):
+        phrases, at = 0, 0
+        while at < len(text):
+            at += max([n for n in range(1, len(text) - at + 1) if text[at : at + n] in sample], default=1)
+            phrases += 1
+        assert language_id.phrase_counts(one, [text])[0, 0] == phrases
+
+
 def test_packed_windows_hold_every_token_once(spark, docs, empty):
     from tokenizers import Tokenizer
 

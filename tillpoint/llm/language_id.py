@@ -8,9 +8,12 @@ adds at most one phrase a block, so that all blocks and languages of a batch
 step through the automata side by side in NumPy.
 
 The sample is bounded: at most ``sample_docs`` documents and ``sample_chars``
-characters per language, chosen by a hash of the row. Prediction covers
-whole texts. A null text or one without a letter is ``und`` with score 0, and
-so is every text when nothing was labelled.
+characters per language, chosen by a hash of the row; a long text gives one
+piece of it, from a place that the hash chooses. Every character of a sample
+counts as itself. Prediction covers whole texts, and repeated rows get equal
+answers. A null text or one without a letter is ``und`` with score 0, and so
+is every text when nothing was labelled. On a tie, the language first in
+alphabetical order wins.
 """
 
 from __future__ import annotations
@@ -28,8 +31,9 @@ from tillpoint.llm.text import crc32_of_id
 
 SAMPLE_DOCS = 200
 SAMPLE_CHARS = 30_000
-#: Characters told apart; the rest share one symbol that no sample holds.
-ALPHABET = 64
+#: Symbols with a column in the table of steps: 0 for characters that no sample holds, then the most frequent ones.
+COMMON = 64
+CODE_POINTS = 0x110000
 BLOCK = 512
 LANES = 1 << 15
 _GUESS = "struct<lang:string,score:double>"
@@ -68,10 +72,13 @@ def suffix_automaton(symbols: list[int]) -> list[dict[int, int]]:
 @dataclass
 class LanguageModel:
     langs: list[str]
-    #: Symbol of every code point below 65536.
+    #: Symbol of every code point.
     symbol: np.ndarray
-    #: Next state times two for (state, symbol), plus one where a new phrase begins; all languages in one table.
+    #: Next state times two for (state, common symbol), plus one where a new phrase begins; all languages in one table.
     steps: np.ndarray
+    #: Transitions by other symbols: sorted keys, state * CODE_POINTS + symbol, and the states they lead to.
+    rare_keys: np.ndarray
+    rare_states: np.ndarray
     #: First state of each language.
     start: np.ndarray
     #: Bits of one phrase.
@@ -82,17 +89,19 @@ def train(samples: dict[str, str]) -> LanguageModel:
     """Build the automata of lower-cased sample texts, one per language."""
     langs = sorted(samples)
     points = {lang: _code_points(samples[lang].lower()) for lang in langs}
-    seen = np.bincount(np.concatenate([*points.values(), np.zeros(0, np.int64)]).astype(np.int64), minlength=1 << 16)
-    common = np.argsort(-seen, kind="stable")[: ALPHABET - 1]
-    symbol = np.zeros(1 << 16, np.uint8)
-    symbol[common[seen[common] > 0]] = np.arange(1, int((seen[common] > 0).sum()) + 1)
-    tables, start, offset = [], [], 0
+    seen, times = np.unique(np.concatenate([*points.values(), np.zeros(0, np.uint32)]), return_counts=True)
+    symbol = np.zeros(CODE_POINTS, np.int32)
+    symbol[seen[np.argsort(-times, kind="stable")]] = np.arange(1, len(seen) + 1)
+    tables, rare, start, offset = [], [], [], 0
     for lang in langs:
         follow = suffix_automaton(symbol[points[lang]].tolist())
-        table = np.full((len(follow), ALPHABET), -1, np.int64)
+        table = np.full((len(follow), COMMON), -1, np.int64)
         for state, out in enumerate(follow):
-            table[state, list(out)] = list(out.values())
-        table[:, 0] = -1
+            for by, target in out.items():
+                if by < COMMON:
+                    table[state, by] = target
+                else:
+                    rare.append(((state + offset) * CODE_POINTS + by, target + offset))
         # Where a phrase can't go on, the next one begins with the same character.
         fresh = np.where(table[0] < 0, 0, table[0])
         table = np.where(table >= 0, (table + offset) * 2, (fresh + offset) * 2 + 1)
@@ -102,11 +111,23 @@ def train(samples: dict[str, str]) -> LanguageModel:
         offset += len(follow)
     cost = np.array([math.log2(len(points[lang]) + 2) for lang in langs])
     steps = np.concatenate(tables).ravel() if tables else np.zeros(0, np.int32)
-    return LanguageModel(langs, symbol, steps, np.array(start, np.int64), cost)
+    rare_keys, rare_states = np.array(sorted(rare), np.int64).reshape(-1, 2).T
+    return LanguageModel(langs, symbol, steps, rare_keys, rare_states, np.array(start, np.int64), cost)
 
 
 def _code_points(text: str) -> np.ndarray:
-    return np.minimum(np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32), (1 << 16) - 1)
+    return np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
+
+
+def _rare_steps(model: LanguageModel, start: int, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+    """Like the table of steps, for symbols that have no column there."""
+
+    def follow(states):
+        at = np.minimum(np.searchsorted(model.rare_keys, keys := states * CODE_POINTS + symbols), len(model.rare_keys) - 1)
+        return np.where(model.rare_keys[at] == keys, model.rare_states[at], -1)
+
+    on, fresh = follow(states), follow(np.full(len(states), start))
+    return np.where((on >= 0) & (states != start), on * 2, np.where(fresh >= 0, fresh, start) * 2 + 1)
 
 
 def phrase_counts(model: LanguageModel, texts: list[str]) -> np.ndarray:
@@ -121,18 +142,24 @@ def phrase_counts(model: LanguageModel, texts: list[str]) -> np.ndarray:
     order = np.argsort(-size, kind="stable")
     owner, begin, size = owner[order], begin[order], size[order]
     symbols = model.symbol[np.concatenate([*points, np.zeros(0, np.uint32)]).astype(np.int64)]
+    columns = np.where(symbols < COMMON, symbols, 0)
+    any_rare = bool((symbols >= COMMON).any())
     counts = np.zeros((len(texts), len(model.langs)))
     for lo in range(0, len(owner), LANES):
         own, first, left = owner[lo : lo + LANES], begin[lo : lo + LANES], size[lo : lo + LANES]
         # Blocks are sorted by size, so those still running are always the first ones.
         running = np.searchsorted(-left, -np.arange(left[0]), "left")
         for k, start in enumerate(model.start):
-            state = np.full(len(own), start * ALPHABET, np.int64)
+            state = np.full(len(own), start * COMMON, np.int64)
             phrases = np.zeros(len(own), np.int64)
             for i, n in enumerate(running):
-                step = model.steps[state[:n] + symbols[first[:n] + i]]
+                step = model.steps[state[:n] + columns[first[:n] + i]]
+                if any_rare:
+                    now = symbols[first[:n] + i]
+                    at = np.flatnonzero(now >= COMMON)
+                    step[at] = _rare_steps(model, start, state[at] // COMMON, now[at])
                 phrases[:n] += step & 1
-                state[:n] = (step >> 1).astype(np.int64) * ALPHABET
+                state[:n] = (step >> 1).astype(np.int64) * COMMON
             counts[:, k] += np.bincount(own, phrases, len(texts))
     return counts
 
@@ -164,9 +191,10 @@ def fit_languages(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS, sample_ch
     """
     turn = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id", "text"), "text")
     share = -(-sample_chars // 10)
+    begin = F.pmod(F.xxhash64("text", "doc_id"), F.greatest(F.length("text") - share, F.lit(0)) + 1).cast("int") + 1
     sample = (
         labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-        .select("lang", "doc_id", F.substring("text", 1, share).alias("text")).withColumn("turn", F.row_number().over(turn))
+        .select("lang", "doc_id", F.col("text").substr(begin, F.lit(share)).alias("text")).withColumn("turn", F.row_number().over(turn))
         .where(F.col("turn") <= sample_docs).orderBy("lang", "turn").toPandas())
     texts = {lang: "\n".join(rows.drop_duplicates())[:sample_chars] for lang, rows in sample.groupby("lang")["text"]}
     return train(texts)
