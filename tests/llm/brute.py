@@ -117,3 +117,45 @@ def duplicate_classes(docs, similarity=0.8):
     for i, row in enumerate(docs):
         first[find(i)].append(row[0])
     return sorted((row[0], min(first[find(i)])) for i, row in enumerate(docs))
+
+
+class SuffixTree:
+    """Next-word model over runs of up to three words that occur twice or more, as plain dictionaries."""
+
+    def __init__(self, texts, depth=3, min_gain=1.0):
+        rows = [self.symbols(t) for t in texts]
+        self.words = Counter(w for r in rows for w in r[1:])
+        self.total, self.states, self.depth = sum(self.words.values()), {}, depth
+        for n in range(1, depth + 1):
+            totals = Counter(tuple(r[i : i + n]) for r in rows for i in range(len(r) - n))
+            followers = defaultdict(dict)
+            for run, times in Counter(tuple(r[i : i + n + 1]) for r in rows for i in range(len(r) - n)).items():
+                if times >= 2:
+                    followers[run[:-1]][run[-1]] = times
+            found = {}
+            for run, after in followers.items():
+                rest = 1 - sum(t - 0.5 for t in after.values()) / totals[run]
+                gain = (totals[run] - sum(after.values())) * math.log(rest)
+                for word, times in after.items():
+                    shorter = self.probability(run[1:], word)
+                    gain += times * math.log(((times - 0.5) / totals[run] + rest * shorter) / shorter)
+                if gain >= min_gain:
+                    found[run] = (rest, {w: (t - 0.5) / totals[run] for w, t in after.items()})
+            self.states.update(found)
+
+    @staticmethod
+    def symbols(text):
+        return ["", *WORD.findall((text or "").translate(FOLD)), ""]
+
+    def probability(self, before, word):
+        if not before:
+            return (self.words[word] + 0.5) / (self.total + 0.5 * (len(self.words) + 1))
+        shorter = self.probability(before[1:], word)
+        if before not in self.states:
+            return shorter
+        rest, share = self.states[before]
+        return share.get(word, 0) + rest * shorter
+
+    def score(self, text):
+        row = self.symbols(text)
+        return sum(math.log10(self.probability(tuple(row[max(0, i - self.depth) : i]), row[i])) for i in range(1, len(row)))

@@ -236,14 +236,30 @@ def test_text_scores(spark, docs, empty):
     assert suffix_tree_lm.score_texts(empty, suffix_tree_lm.fit_suffix_tree(empty)).count() == 0
 
 
-def test_next_symbol_probabilities_sum_to_one(spark, docs):
-    model = suffix_tree_lm.fit_suffix_tree(docs)
-    assert model.levels
-    every = np.arange(1 << suffix_tree_lm.SYMBOL_BITS)
-    before = np.array([suffix_tree_lm.OTHER, 2])
-    rows = np.concatenate([np.append(before, s) for s in every])
-    p = suffix_tree_lm.tree_probability(model.start, model.levels, rows, np.arange(0, len(rows) + 1, 3))
-    assert p[2::3].sum() == pytest.approx(1)
+def test_scores_match_a_tree_in_memory(spark, docs, monkeypatch):
+    train = [r[1] for r in DOCS if zlib.crc32(str(r[0]).encode()) % 5 != 1]
+    model = suffix_tree_lm.fit_suffix_tree(docs.where(F.crc32(F.col("doc_id").cast("string")) % 5 != 1))
+    tree = brute.SuffixTree(train)
+    expected = sorted((r[0], tree.score(r[1])) for r in DOCS)
+    for sent in (suffix_tree_lm.SENT_RUNS, 50):  # nearly all runs sent to the tasks, or nearly all joined
+        monkeypatch.setattr(suffix_tree_lm, "SENT_RUNS", sent)
+        got = sorted((r["doc_id"], r["score"]) for r in suffix_tree_lm.score_texts(docs.select("doc_id", "text"), model).collect())
+        assert [g[0] for g in got] == [e[0] for e in expected]
+        assert [g[1] for g in got] == pytest.approx([e[1] for e in expected])
+
+
+def test_next_word_probabilities_sum_to_one():
+    tree = brute.SuffixTree([r[1] for r in DOCS])
+    assert tree.states
+    for state in sorted(tree.states)[:40]:
+        assert sum(tree.probability(state, w) for w in [*tree.words, "never seen"]) == pytest.approx(1)
+
+
+def test_the_tree_grows_with_the_texts(spark):
+    # Made-up texts: every pair of rows shares a sentence of its own words.
+    frame = lambda n: spark.createDataFrame([(i, " ".join(f"w{i // 2}x{k}" for k in range(20))) for i in range(n)], "doc_id bigint, text string")
+    small, large = (suffix_tree_lm.fit_suffix_tree(frame(n)).runs.where("gain <> 0").count() for n in (100, 1000))
+    assert large > 9 * small
 
 
 def test_repeated_vectors_take_one_place(spark):
