@@ -15,6 +15,8 @@ CASES = [
     (J.inter_order_gaps, C.INTER_ORDER_GAPS_SQL, ["bin"]),
     (J.customer_ltv, C.CUSTOMER_LTV_SQL, ["grp"]),
     (J.cohort_retention, C.COHORT_RETENTION_SQL, ["cohort_month", "period"]),
+    (J.cohort_channel_retention, C.COHORT_CHANNEL_RETENTION_SQL, ["acquisition_channel", "cohort_month", "period"]),
+    (J.winback_targets, C.WINBACK_TARGETS_SQL, ["customer_id"]),
     (J.retention_curve, C.RETENTION_CURVE_SQL, ["period"]),
     (J.channel_ltv, C.CHANNEL_LTV_SQL, ["acquisition_channel"]),
 ]

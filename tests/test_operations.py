@@ -13,6 +13,7 @@ CASES = [
     (J.stock_flags, I.STOCK_FLAGS_SQL, ["category"]),
     (J.slow_movers, I.SLOW_MOVERS_SQL, ["category"]),
     (J.monthly_inventory_features, I.MONTHLY_INVENTORY_FEATURES_SQL, ["year", "month"]),
+    (J.store_inventory_features, I.STORE_INVENTORY_FEATURES_SQL, ["store_id", "year", "month"]),
     (J.stockout_lead_indicator, I.STOCKOUT_LEAD_INDICATOR_SQL, None),
     (J.stockout_loss, I.STOCKOUT_LOSS_SQL, ["category"]),
     (J.stockout_recovery, I.STOCKOUT_RECOVERY_SQL, None),

@@ -26,6 +26,7 @@ CASES = [
     (J.return_counts, R.RETURN_COUNTS_SQL, ["dimension", "value"]),
     (J.refund_by_reason, R.REFUND_BY_REASON_SQL, ["return_reason"]),
     (J.monthly_return_rate, R.MONTHLY_RETURN_RATE_SQL, ["month"]),
+    (J.return_reason_alerts, R.RETURN_REASON_ALERTS_SQL, ["return_reason", "month"]),
     (J.reason_size_rates, R.REASON_SIZE_RATES_SQL, ["return_reason", "size"]),
     (J.reason_category_share, R.REASON_CATEGORY_SHARE_SQL, ["return_reason", "category"]),
     (J.refund_hotspots, R.REFUND_HOTSPOTS_SQL, ["rank"]),
@@ -74,3 +75,25 @@ def test_t_distribution_helpers():
     assert abs(t_quantile(0.975, 10) - 2.228139) < 1e-5
     assert abs(t_two_sided_p(2.0, 5) - 0.101939) < 1e-5
     assert abs(kolmogorov_p(0.5, 2.0) - 0.6) < 0.2  # asymptotic tail at a tiny size
+
+
+def test_campaign_effects_are_told_apart(spark):
+    # Made-up campaigns: a and b overlap, c and d always run together, e is reversed.
+    day = dt.date(2020, 1, 1)
+    spans = {"a": (40, 90), "b": (70, 200), "c": (300, 320), "d": (300, 320), "e": (20, 10)}
+    effect = {"a": 50.0, "b": -20.0, "c": 5.0, "d": 5.0, "e": 1e6}
+    campaigns = spark.createDataFrame([(k, day + dt.timedelta(days=a), day + dt.timedelta(days=b)) for k, (a, b) in spans.items()],
+                                      "promo_id string, start_date date, end_date date")
+    series = []
+    for i in range(800):
+        date = day + dt.timedelta(days=i)
+        total = 1000 + 7 * date.month + 3 * date.weekday() + 11 * (date.year - 2020)
+        series += [(s, date, (total + sum(effect[k] for k, (a, b) in spans.items() if a <= i <= b)) / 2) for s in (1, 2)]
+    daily = spark.createDataFrame(series, "store_id long, date date, revenue double")
+    lines = spark.createDataFrame([("a", 510.0), ("a", 0.0), (None, 9.0)], "promo_id string, discount_amount double")
+    got = {r.promo_id: r for r in P.campaign_roi(campaigns, daily, lines).collect()}
+    assert [got[k].n_days for k in "abcde"] == [51, 131, 21, 21, 0]
+    assert got["a"].daily_effect == pytest.approx(50) and got["b"].daily_effect == pytest.approx(-20)
+    assert got["a"].roi == pytest.approx((50 * 51 - 510) / 510)
+    assert got["b"].roi is None
+    assert got["c"].daily_effect is None and got["d"].extra_revenue is None and got["e"].daily_effect is None

@@ -159,6 +159,32 @@ SELECT sp.bin, lo0 + sp.bin * ((hi0 - lo0) / 50.0) AS lo, lo0 + (sp.bin + 1) * (
 FROM sp CROSS JOIN st LEFT JOIN b USING (bin)"""
 
 
+def winback_targets(shoppers: DataFrame, orders: DataFrame, order_values: DataFrame) -> DataFrame:
+    """Registered customers silent for longer than three quarters of all gaps between orders, with their value."""
+    per_customer = (orders.where(F.col("customer_id").isNotNull()).select("order_id", "customer_id", "order_date")
+                    .join(order_values.select("order_id", "order_value"), "order_id", "left")
+                    .groupBy("customer_id").agg(F.max("order_date").alias("last_order_date"), F.count(F.lit(1)).alias("n_orders"),
+                                                F.coalesce(F.sum("order_value"), F.lit(0)).cast(MONEY_SUM).alias("lifetime_value")))
+    limits = orders.agg(F.max("order_date").alias("as_of")).crossJoin(  # one row each
+        inter_order_gaps(orders).agg(F.max("p75").alias("threshold_days")))
+    return (shoppers.select("customer_id").join(per_customer, "customer_id").crossJoin(F.broadcast(limits))
+            .withColumn("days_since_last_order", F.datediff("as_of", "last_order_date"))
+            .where(F.col("days_since_last_order") > F.col("threshold_days"))
+            .select("customer_id", "last_order_date", "days_since_last_order", "n_orders", "lifetime_value", "as_of", "threshold_days"))
+
+
+WINBACK_TARGETS_SQL = "WITH " + CURRENT_ORDERS + "," + ORDER_VALUES + """,
+g AS (SELECT datediff('day', lag(order_date) OVER (PARTITION BY customer_id ORDER BY order_date), order_date) AS gap
+      FROM co WHERE customer_id IS NOT NULL),
+t AS (SELECT (SELECT max(order_date) FROM co) AS as_of, quantile_cont(gap, 0.75) AS threshold_days FROM g WHERE gap IS NOT NULL),
+c AS (SELECT customer_id, max(order_date) AS last_order_date, count(*) AS n_orders,
+             CAST(coalesce(sum(order_value), 0) AS DECIMAL(38,2)) AS lifetime_value
+      FROM co LEFT JOIN ov USING (order_id) WHERE customer_id IN (SELECT customer_id FROM shoppers) GROUP BY 1)
+SELECT customer_id, last_order_date, CAST(datediff('day', last_order_date, as_of) AS INT) AS days_since_last_order,
+       n_orders, lifetime_value, as_of, threshold_days
+FROM c, t WHERE datediff('day', last_order_date, as_of) > threshold_days"""
+
+
 def customer_ltv_values(shoppers: DataFrame, orders: DataFrame, order_values: DataFrame) -> DataFrame:
     """Every registered customer with lifetime order value (0 without lines)."""
     per_customer = (orders.where(F.col("customer_id").isNotNull()).select("order_id", "customer_id")
@@ -222,20 +248,36 @@ def monthly_active_customers_approx(orders: DataFrame, rsd: float = 0.01) -> Dat
                  F.approx_count_distinct("customer_id", rsd).cast("bigint").alias("active_customers")))
 
 
-def cohort_retention(orders: DataFrame) -> DataFrame:
-    """Share of each monthly first-order cohort active in each later calendar month."""
+def _cohort_activity(orders: DataFrame) -> DataFrame:
+    """(customer_id, cohort_month, period) for every calendar month in which a customer ordered."""
     active = (orders.where(F.col("customer_id").isNotNull())
               .select("customer_id", first_of_month("order_date").alias("month"))
               .distinct())
     first = active.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
-    cells = (active.join(first, "customer_id")
-             .withColumn("period", F.months_between("month", "cohort_month").cast("int"))
-             .groupBy("cohort_month", "period").agg(F.count(F.lit(1)).alias("n_active")))
-    size = Window.partitionBy("cohort_month")
+    return (active.join(first, "customer_id")
+            .select("customer_id", "cohort_month", F.months_between("month", "cohort_month").cast("int").alias("period")))
+
+
+def _with_retention(cells: DataFrame, *cohort: str) -> DataFrame:
+    size = Window.partitionBy(*cohort)
     return (cells.withColumn("cohort_size", F.max(F.when(F.col("period") == 0, F.col("n_active"))).over(size))
             .withColumn("retention", ratio("n_active", "cohort_size")))
 
 
+def cohort_retention(orders: DataFrame) -> DataFrame:
+    """Share of each monthly first-order cohort active in each later calendar month."""
+    cells = _cohort_activity(orders).groupBy("cohort_month", "period").agg(F.count(F.lit(1)).alias("n_active"))
+    return _with_retention(cells, "cohort_month")
+
+
+def cohort_channel_retention(orders: DataFrame, shoppers: DataFrame) -> DataFrame:
+    """``cohort_retention`` split by acquisition channel; unregistered customers count as 'Unknown'."""
+    channel = F.coalesce("acquisition_channel", F.lit("Unknown")).alias("acquisition_channel")
+    cells = (_cohort_activity(orders).join(shoppers.select("customer_id", "acquisition_channel"), "customer_id", "left")
+             .groupBy(channel, "cohort_month", "period").agg(F.count(F.lit(1)).alias("n_active")))
+    return _with_retention(cells, "acquisition_channel", "cohort_month")
+
+
 def retention_matrix(cells: DataFrame, periods: int = 25) -> DataFrame:
     """Wide cohort-by-period matrix of retention (absent cells stay null)."""
     return (cells.where(F.col("period") < periods).groupBy("cohort_month")
@@ -253,6 +295,16 @@ SELECT cohort_month, period, n_active,
 FROM c"""
 
 
+COHORT_CHANNEL_RETENTION_SQL = "WITH " + CURRENT_ORDERS + """,
+a AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', order_date) AS DATE) AS month FROM co WHERE customer_id IS NOT NULL),
+f AS (SELECT customer_id, min(month) AS cohort_month FROM a GROUP BY 1),
+c AS (SELECT coalesce(s.acquisition_channel, 'Unknown') AS acquisition_channel, f.cohort_month,
+             CAST(datediff('month', f.cohort_month, a.month) AS INT) AS period, count(*) AS n_active
+      FROM a JOIN f USING (customer_id) LEFT JOIN shoppers s USING (customer_id) GROUP BY 1, 2, 3)
+SELECT c.*, z.n_active AS cohort_size, c.n_active / z.n_active AS retention
+FROM c JOIN c z ON z.acquisition_channel = c.acquisition_channel AND z.cohort_month = c.cohort_month AND z.period = 0"""
+
+
 def retention_curve(cells: DataFrame, periods: int = 25) -> DataFrame:
     curve = (cells.where(F.col("period") < periods).groupBy("period")
              .agg(F.avg("retention").alias("mean_retention"), F.stddev_samp("retention").alias("std_retention"),

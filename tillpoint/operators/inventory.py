@@ -64,8 +64,9 @@ SELECT category, count(*) AS n_rows, CAST(count_if(sell_through_rate < 0.3) AS B
 FROM st WHERE category IS NOT NULL GROUP BY 1"""
 
 
-def monthly_inventory_features(stock: DataFrame) -> DataFrame:
-    return (stock.groupBy(F.year("snapshot_date").cast("int").alias("year"), F.month("snapshot_date").cast("int").alias("month"))
+def monthly_inventory_features(stock: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Monthly means of the stock flags and fill rate, and units sold, over all stores or ``by`` given columns."""
+    return (stock.groupBy(*by, F.year("snapshot_date").cast("int").alias("year"), F.month("snapshot_date").cast("int").alias("month"))
             .agg(F.avg("fill_rate").alias("avg_fill_rate"), F.avg("stockout_flag").alias("avg_stockout_flag"),
                  F.avg("overstock_flag").alias("avg_overstock_flag"),
                  F.sum("units_sold").cast("bigint").alias("total_units_sold")))
@@ -77,6 +78,12 @@ inv AS (SELECT CAST(year(snapshot_date) AS INT) AS year, CAST(month(snapshot_dat
                CAST(sum(units_sold) AS BIGINT) AS total_units_sold
         FROM (SELECT DISTINCT * FROM stock_snapshots) GROUP BY 1, 2)"""
 
+STORE_INVENTORY_FEATURES_SQL = """
+SELECT store_id, CAST(year(snapshot_date) AS INT) AS year, CAST(month(snapshot_date) AS INT) AS month,
+       avg(fill_rate) AS avg_fill_rate, avg(stockout_flag) AS avg_stockout_flag, avg(overstock_flag) AS avg_overstock_flag,
+       CAST(sum(units_sold) AS BIGINT) AS total_units_sold
+FROM (SELECT DISTINCT * FROM stock_snapshots) GROUP BY 1, 2, 3"""
+
 MONTHLY_INVENTORY_FEATURES_SQL = "WITH " + MONTHLY_INVENTORY_SQL + " SELECT * FROM inv"
 
 

@@ -228,6 +228,44 @@ def fixed_effects_uplift(pd_daily: DataFrame) -> DataFrame:
     return x.groupBy("store_id").applyInPandas(_ols_promo, FE_SCHEMA)
 
 
+def _campaign_effects(days: pd.DataFrame) -> pd.DataFrame:
+    """Least squares of daily revenue on one term per campaign, month and weekday dummies and the year."""
+    promos = sorted({p for active in days["promos"] for p in active})
+    at = {p: i for i, p in enumerate(promos)}
+    on = np.zeros((len(days), len(promos)))
+    for row, active in enumerate(days["promos"]):
+        on[row, [at[p] for p in active]] = 1
+    date = pd.to_datetime(days["date"])
+    dummies = [date.dt.month == m for m in range(2, 13)] + [date.dt.weekday == w for w in range(1, 7)]
+    x = np.column_stack([on, np.ones(len(days)), *dummies, date.dt.year - date.dt.year.mean()]).astype(float)
+    effect = np.linalg.lstsq(x, days["revenue"].to_numpy(float), rcond=None)[0]
+    # An effect is determined only if no change of the coefficients that leaves the fit alone touches it.
+    _, size, directions = np.linalg.svd(np.linalg.qr(x, "r"))
+    rank = int((size > size.max() * 1e-10).sum())
+    free = np.square(directions[rank:]).sum(axis=0) > 1e-12
+    return pd.DataFrame({"promo_id": promos, "n_days": on.sum(axis=0).astype(np.int64),
+                         "daily_effect": [None if f else e for e, f in zip(effect[: len(promos)], free)]})
+
+
+def campaign_roi(campaigns: DataFrame, daily: DataFrame, lines: DataFrame) -> DataFrame:
+    """Revenue that each campaign added, apart from season and other campaigns, against its discounts.
+
+    The fit sees one row per calendar day, summed over stores, so it stays small at any volume.
+    """
+    active = campaign_days(campaigns).groupBy("date").agg(F.collect_set("promo_id").alias("promos"))
+    days = (daily.groupBy("date").agg(F.sum("revenue").cast("double").alias("revenue")).join(active, "date", "left")
+            .withColumn("promos", F.coalesce("promos", F.array().cast("array<string>"))))
+    effects = days.groupBy().applyInPandas(_campaign_effects, "promo_id string, n_days long, daily_effect double")
+    spent = (lines.where(F.col("promo_id").isNotNull()).groupBy("promo_id")
+             .agg(F.sum("discount_amount").alias("total_discount")))
+    gain = F.col("extra_revenue") - F.col("total_discount").cast("double")
+    return (campaigns.select("promo_id").join(effects, "promo_id", "left").join(spent, "promo_id", "left")
+            .select("promo_id", F.coalesce("n_days", F.lit(0)).cast("bigint").alias("n_days"), "daily_effect",
+                    (F.col("daily_effect") * F.col("n_days")).alias("extra_revenue"),
+                    F.coalesce("total_discount", F.lit(0)).cast(MONEY_SUM).alias("total_discount"))
+            .withColumn("roi", F.try_divide(gain, F.col("total_discount").cast("double"))))
+
+
 def matched_uplift(pd_daily: DataFrame, naive: DataFrame, fixed: DataFrame) -> DataFrame:
     cells = (pd_daily.groupBy("store_id", F.month("date").alias("m"), weekday0("date").alias("w"))
              .agg(F.avg(F.when(F.col("is_promo"), F.col("y"))).alias("pm"),

@@ -125,6 +125,50 @@ SELECT s.month, CAST(n_returns AS BIGINT) AS n_returns, CAST(n_lines AS BIGINT)
        n_returns / nullif(n_lines, 0) AS return_rate FROM s LEFT JOIN b USING (month)"""
 
 
+def return_reason_alerts(refunds: DataFrame, lines: DataFrame, orders: DataFrame, months: int = 3, percent: int = 5) -> DataFrame:
+    """Months in which a reason's return rate over the last ``months`` rises by more than ``percent``.
+
+    Returns and lines are counted per month before anything else, so windows
+    run over one row per calendar month. Rises are compared as whole numbers:
+    a rise of exactly ``percent`` is no alert.
+    """
+    n_lines = (lines.select("order_id").join(orders.select("order_id", "order_date"), "order_id")
+               .groupBy(first_of_month("order_date").alias("month")).agg(F.count(F.lit(1)).alias("n_lines")))
+    found = (_reasons(refunds).where(F.col("return_reason").isNotNull())
+             .groupBy("return_reason", first_of_month("return_date").alias("month")).agg(F.count(F.lit(1)).alias("n")))
+    span = n_lines.agg(F.min("month").alias("m0"), F.max("month").alias("m1"))
+    grid = (found.select("return_reason").distinct().crossJoin(F.broadcast(span))
+            .select("return_reason", F.explode(F.sequence("m0", "m1", F.expr("INTERVAL 1 MONTH"))).alias("month")))
+    by_month = Window.partitionBy("return_reason").orderBy("month")
+    last = by_month.rowsBetween(1 - months, 0)
+    rates = (grid.join(n_lines, "month", "left").join(found, ["return_reason", "month"], "left")
+             .select("return_reason", "month", F.row_number().over(by_month).alias("nth"),
+                     F.coalesce(F.sum("n").over(last), F.lit(0)).alias("n_returns"), F.sum("n_lines").over(last).alias("lines"))
+             .withColumn("previous_returns", F.lag("n_returns").over(by_month))
+             .withColumn("previous_lines", F.lag("lines").over(by_month)).where(F.col("nth") > months))
+    whole = lambda c: F.col(c).cast("decimal(18,0)")
+    risen = whole("n_returns") * whole("previous_lines") * 100 > whole("previous_returns") * whole("lines") * (100 + percent)
+    return (rates.where(risen & (F.col("previous_returns") > 0))
+            .select("return_reason", "month", "n_returns", ratio("n_returns", "lines").alias("rate"),
+                    ratio("previous_returns", "previous_lines").alias("previous_rate"))
+            .withColumn("rise", F.col("rate") / F.col("previous_rate") - 1))
+
+
+RETURN_REASON_ALERTS_SQL = "WITH " + CURRENT_ORDERS + "," + LINES + """,
+l AS (SELECT CAST(date_trunc('month', co.order_date) AS DATE) AS month, count(*) AS n_lines FROM ln JOIN co USING (order_id) GROUP BY 1),
+r AS (SELECT lower(trim(return_reason)) AS return_reason, CAST(date_trunc('month', return_date) AS DATE) AS month
+      FROM refunds WHERE return_reason IS NOT NULL),
+m AS (SELECT CAST(unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS DATE) AS month FROM l),
+c AS (SELECT q.return_reason, m.month,
+             (SELECT count(*) FROM r WHERE r.return_reason = q.return_reason AND r.month BETWEEN m.month - INTERVAL 2 MONTH AND m.month) AS n_returns,
+             (SELECT sum(n_lines) FROM l WHERE l.month BETWEEN m.month - INTERVAL 2 MONTH AND m.month) AS n_lines
+      FROM m, (SELECT DISTINCT return_reason FROM r) q WHERE m.month >= (SELECT min(month) FROM l) + INTERVAL 2 MONTH)
+SELECT c.return_reason, c.month, c.n_returns, c.n_returns / c.n_lines AS rate, p.n_returns / p.n_lines AS previous_rate,
+       (c.n_returns / c.n_lines) / (p.n_returns / p.n_lines) - 1 AS rise
+FROM c JOIN c p ON p.return_reason = c.return_reason AND p.month = c.month - INTERVAL 1 MONTH
+WHERE p.n_returns > 0 AND c.n_returns * p.n_lines * 100 > p.n_returns * c.n_lines * 105"""
+
+
 def reason_size_rates(refunds: DataFrame, lines: DataFrame, catalog: DataFrame) -> DataFrame:
     cat = catalog.where(F.col("size").isNotNull()).select("product_id", "size")
     r = (_reasons(refunds).where(F.col("return_reason").isNotNull())

@@ -121,8 +121,8 @@ def interval_coverage(base: DataFrame, daily: DataFrame, n_holdout: int = 180, k
         F.count("*").alias("n"), F.avg(inside.cast("double")).alias("coverage"))
 
 
-def holdout(base: DataFrame, daily: DataFrame, n_holdout: int = 180, params: dict | None = None) -> DataFrame:
-    """Fit on complete dates before the last ``n_holdout``; score those with their true lags."""
+def _scored_holdout(base: DataFrame, daily: DataFrame, n_holdout: int, params: dict | None) -> dict[str, DataFrame]:
+    """Per target (store_id, date, actual, predicted, naive) of the last ``n_holdout`` complete dates, which no fit saw."""
     dates = M.complete_dates(base, FT.LAG_ROLL_YOY_COLUMNS)
     hold, train_dates = last_dates(dates, n_holdout)
     frame, _, _ = fold_frame(base, daily, train_dates)
@@ -132,16 +132,29 @@ def holdout(base: DataFrame, daily: DataFrame, n_holdout: int = 180, params: dic
     naive = daily.select("store_id", "date", F.lag(F.col("revenue").cast("double"), 7).over(w).alias("naive_revenue"),
                          F.lag(F.col("cogs").cast("double"), 7).over(w).alias("naive_cogs"))
     test = frame.join(F.broadcast(hold), "date", "left_semi").join(naive, ["store_id", "date"], "left")
-    parts = []
     models = B.run_concurrently(base.sparkSession, [lambda target=target: B.fit_gbt(train, features, target, params) for target in TARGETS],
                         len(TARGETS))
-    for target, model in zip(TARGETS, models):
-        pred = B.predict(model, test, features).select("date", F.col(target).cast("double").alias("actual"),
-                                                        F.col("prediction").alias("predicted"),
-                                                        F.col(f"naive_{target}").alias("naive"))
+    return {target: B.predict(model, test, features).select(
+        "store_id", "date", F.col(target).cast("double").alias("actual"), F.col("prediction").alias("predicted"),
+        F.col(f"naive_{target}").alias("naive")) for target, model in zip(TARGETS, models)}
+
+
+def holdout(base: DataFrame, daily: DataFrame, n_holdout: int = 180, params: dict | None = None) -> DataFrame:
+    """Fit on complete dates before the last ``n_holdout``; score those with their true lags."""
+    parts = []
+    for target, pred in _scored_holdout(base, daily, n_holdout, params).items():
         m = M.metrics(pred.withColumn("k", F.lit(1)), keys=("k",)).drop("k")
         nv = pred.agg(F.avg(F.abs(F.col("actual") - F.col("naive"))).alias("naive_mae"),
                       F.min("date").alias("first_date"), F.max("date").alias("last_date"))
         parts.append(m.crossJoin(nv).select(F.lit(target).alias("target"), "n", "first_date", "last_date", "mae",
                                             "rmse", "r2", "naive_mae"))
     return reduce(DataFrame.unionByName, parts)
+
+
+def store_accuracy(base: DataFrame, daily: DataFrame, n_holdout: int = 180, params: dict | None = None) -> DataFrame:
+    """Holdout error of the pooled models beside the lag-7 naive forecast, for every store and target."""
+    error = lambda forecast: F.avg(F.abs(F.col("actual") - F.col(forecast)))
+    parts = [pred.groupBy("store_id").agg(F.count(F.lit(1)).alias("n"), error("predicted").alias("mae"), error("naive").alias("naive_mae"))
+             .select("store_id", F.lit(target).alias("target"), "n", "mae", "naive_mae", (F.col("mae") > F.col("naive_mae")).alias("worse_than_naive"))
+             for target, pred in _scored_holdout(base, daily, n_holdout, params).items()]
+    return reduce(DataFrame.unionByName, parts)

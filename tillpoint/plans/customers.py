@@ -49,6 +49,16 @@ def cohort_retention(spark, root):
     return C.cohort_retention(p.orders)
 
 
+def cohort_channel_retention(spark, root):
+    t, p = context(spark, root)
+    return C.cohort_channel_retention(p.orders, t.shoppers)
+
+
+def winback_targets(spark, root):
+    t, p = context(spark, root)
+    return C.winback_targets(t.shoppers, p.orders, p.order_values)
+
+
 def retention_matrix(spark, root):
     _, p = context(spark, root)
     return C.retention_matrix(C.cohort_retention(p.orders))

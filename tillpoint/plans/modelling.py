@@ -96,6 +96,11 @@ def holdout_metrics(spark, root):
     return TR.holdout(base, daily)
 
 
+def store_holdout_accuracy(spark, root):
+    _, _, daily, base = _inputs(spark, root)
+    return TR.store_accuracy(base, daily)
+
+
 def forecast_interval_coverage(spark, root):
     _, _, daily, base = _inputs(spark, root)
     return TR.interval_coverage(base, daily)

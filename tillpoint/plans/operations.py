@@ -27,6 +27,11 @@ def monthly_inventory_features(spark, root):
     return I.monthly_inventory_features(p.stock)
 
 
+def store_inventory_features(spark, root):
+    _, p = context(spark, root)
+    return I.monthly_inventory_features(p.stock, by=("store_id",))
+
+
 def stockout_lead_indicator(spark, root):
     _, p = context(spark, root)
     return I.stockout_lead_indicator(I.monthly_inventory_features(p.stock))

@@ -51,6 +51,11 @@ def matched_uplift(spark, root):
     return P.matched_uplift(d, P.naive_uplift(d), P.fixed_effects_uplift(d))
 
 
+def campaign_roi(spark, root):
+    t, p = context(spark, root)
+    return P.campaign_roi(t.campaigns, p.daily, p.lines)
+
+
 def promo_exposure(spark, root):
     t, _ = context(spark, root)
     return P.promo_exposure(_promo_days(t))
@@ -96,6 +101,11 @@ def monthly_return_rate(spark, root):
     return R.monthly_return_rate(t.refunds, p.lines, p.orders)
 
 
+def return_reason_alerts(spark, root):
+    t, p = context(spark, root)
+    return R.return_reason_alerts(t.refunds, p.lines, p.orders)
+
+
 def reason_size_rates(spark, root):
     t, p = context(spark, root)
     return R.reason_size_rates(t.refunds, p.lines, t.dim("catalog"))
