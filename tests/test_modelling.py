@@ -153,3 +153,15 @@ def test_forecast_laws_on_small_tables(spark, small_root, tmp_path):
                     if f.endswith(".csv"))
     assert list(csv.columns) == ["Date", "Revenue", "COGS"] and csv["Date"].is_monotonic_increasing
     assert dt.date.fromisoformat(csv["Date"].iloc[0]) == fc["date"].min()
+
+
+def test_store_accuracy_adds_up_to_the_pooled_accuracy(spark, small_root):
+    pooled = {r.target: r for r in J.holdout_metrics(spark, small_root).collect()}
+    stores = J.store_holdout_accuracy(spark, small_root).collect()
+    assert {r.target for r in stores} == set(pooled)
+    for target, whole in pooled.items():
+        own = [r for r in stores if r.target == target]
+        assert sum(r.n for r in own) == whole.n
+        assert sum(r.n * r.mae for r in own) / whole.n == pytest.approx(whole.mae)
+        assert sum(r.n * r.naive_mae for r in own) / whole.n == pytest.approx(whole.naive_mae)
+        assert all(r.worse_than_naive == (r.mae > r.naive_mae) for r in own)
