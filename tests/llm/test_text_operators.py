@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.llm import brute
 from tillpoint.llm import (chat, hamming_search, language_id, line_dedup, mixing, near_dedup, packing, quality,
-                           suffix_tree_lm, url_rules)
+                           suffix_tree_lm, text, url_rules)
 
 DOCS = brute.make_documents()
 
@@ -262,6 +262,34 @@ def test_the_tree_grows_with_the_texts(spark):
     assert large > 9 * small
 
 
+def test_a_tree_looked_up_in_shares_gives_the_same_scores(spark, docs, monkeypatch):
+    model = suffix_tree_lm.fit_suffix_tree(docs)
+    scores = lambda: sorted(tuple(r) for r in suffix_tree_lm.score_texts(docs, model).where("doc_id is not null").collect())
+    whole = scores()
+    monkeypatch.setattr(suffix_tree_lm, "SHARE_RUNS", model.runs.count() // 3)
+    monkeypatch.setattr(suffix_tree_lm, "SENT_RUNS", 20)
+    shared = scores()
+    assert len(shared) == len(whole)
+    for a, b in zip(shared, whole):
+        assert a == pytest.approx(b)
+
+
+def test_learning_leaves_only_the_tree_on_disk(spark, docs, tmp_path, monkeypatch):
+    monkeypatch.setattr(text, "checkpoint_dir", lambda _: str(tmp_path))
+    model = suffix_tree_lm.fit_suffix_tree(docs)
+    assert len(os.listdir(tmp_path / "tillpoint-llm")) == 1
+    assert model.runs.count() > 0
+
+
+def test_vector_lookups_are_not_sent_to_all_tasks(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(hamming_search, "stored", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or text.stored(df))
+    frame = spark.createDataFrame([(i, i * 0x9E3779B97F4A7 ^ i << 40) for i in range(100)], "id bigint, code bigint")
+    found = hamming_search.nearest_codes(frame, frame.where("id % 20 = 0"), 5)
+    plans.append(found._jdf.queryExecution().executedPlan().toString())
+    assert any("SortMergeJoin" in p for p in plans) and not any("Broadcast" in p for p in plans)
+
+
 def test_repeated_vectors_take_one_place(spark):
     frame = spark.createDataFrame([(i, (1 << i) - 1) for i in range(12)], "id bigint, code bigint")
     twice = frame.unionByName(frame)
