@@ -10,6 +10,9 @@ candidate limit applies, so the result equals a scan of all codes.
 Equal codes are indexed and searched once, whatever their number. Vectors that
 are null or empty, or hold a null, have no code: they are neither found nor
 searched. Neighbours at the same distance are ordered by id.
+
+All joins merge sorted rows. A lookup makes hundreds of rows of each code, which
+Spark's size estimates don't know, so it would send far too much to all tasks.
 """
 
 from __future__ import annotations
@@ -92,21 +95,21 @@ def nearest_codes(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFr
     while enough and not waiting.isEmpty():
         covered = len(segments) * (radius + 1) - 1
         distance = F.bit_count(F.col("code").bitwiseXOR(F.col("found")))
-        near = (waiting.mapInArrow(_lookups(segments, radius), entries).join(table, ["segment", "value"])
+        near = (waiting.mapInArrow(_lookups(segments, radius), entries).join(table.hint("merge"), ["segment", "value"])
                 .where(distance <= covered).select("code", "found", distance.alias("distance")).distinct())
         best = Window.partitionBy("code").orderBy("distance", "id")
-        ranked = stored(near.join(counts, "found").select("code", "distance", F.explode("ids").alias("id"))
+        ranked = stored(near.join(counts.hint("merge"), "found").select("code", "distance", F.explode("ids").alias("id"))
                         .withColumn("nth", F.row_number().over(best)).where(F.col("nth") <= k + 1))
         complete = stored(ranked.groupBy("code").agg(F.count("*").alias("n")).where(F.col("n") >= enough).select("code"))
-        done.append(ranked.join(complete, "code", "left_semi"))
-        waiting = stored(waiting.join(complete, "code", "left_anti"))
+        done.append(ranked.join(complete.hint("merge"), "code", "left_semi"))
+        waiting = stored(waiting.join(complete.hint("merge"), "code", "left_anti"))
         radius += 1
     if not done:
         done = [vectors.select("code", F.lit(0).alias("distance"), "id", F.lit(0).alias("nth")).limit(0)]
     lists = done[0]
     for more in done[1:]:
         lists = lists.unionByName(more)
-    others = queries.select(F.col("id").alias("query_id"), "code").join(lists, "code").where("id <> query_id")
+    others = queries.select(F.col("id").alias("query_id"), "code").join(lists.hint("merge"), "code").where("id <> query_id")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "id"))
     return others.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", F.col("id").alias("neighbour_id"), "distance")
 
