@@ -10,6 +10,7 @@ from tillpoint.sources.schemas import SCHEMAS
 JOBS = [
     reviews.rating_vs_revenue,
     sales.sales_fact_build,
+    sales.order_values,
 ]
 
 
