@@ -11,6 +11,7 @@ JOBS = [
     reviews.rating_vs_revenue,
     sales.sales_fact_build,
     sales.order_values,
+    reviews.promo_satisfaction,
 ]
 
 
