@@ -12,6 +12,7 @@ JOBS = [
     sales.sales_fact_build,
     sales.order_values,
     reviews.promo_satisfaction,
+    reviews.rating_vs_returns,
 ]
 
 
