@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillpoint.operators import prep
-from tillpoint.plans import promotions, reviews, sales
+from tillpoint.plans import customers, promotions, reviews, sales
 from tillpoint.sources.schemas import SCHEMAS
 
 JOBS = [
@@ -14,6 +14,7 @@ JOBS = [
     reviews.promo_satisfaction,
     reviews.rating_vs_returns,
     promotions.reason_size_rates,
+    customers.revenue_at_risk,
 ]
 
 
