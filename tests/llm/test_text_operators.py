@@ -1,6 +1,7 @@
 """The text operators against plain versions, over small made-up documents with odd rows."""
 
 import hashlib
+import json
 import os
 import zlib
 from collections import Counter, defaultdict
@@ -320,3 +321,21 @@ def test_special_tokens_in_a_text_get_their_own_id(spark):
     pieces = packing.pack_documents(spark.createDataFrame([(1, text)], "doc_id bigint, text string"), file).orderBy("start").collect()
     got = np.frombuffer(b"".join(p.ids for p in pieces), "<u4").tolist()
     assert got == Tokenizer.from_file(file).encode(text, add_special_tokens=False).ids + [0] and got.count(50256) == 2
+
+
+def test_packing_finds_ids_from_ranks_only_if_they_tell_all():
+    from tokenizers import Tokenizer
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        spec = file.read()
+    # Made-up texts with odd white space, scripts, signs and a spelled-out special token.
+    texts = ["", " a", "a  b \n\n c\t\r\n ", "I'll we've IT'S 'tis x'", "naïve 日本語 русский١٢٣ 🙂🙂‍ 12345abc", "<|endoftext|> a<|endoftext|>",
+             "x" * 3000, " " * 200_000 + "y", "\n" * 5000, "\x00\x1f   z", "a,b;c--d __e__ (f) é"]
+    other = json.loads(spec)
+    other["model"]["merges"] = other["model"]["merges"][::-1]
+    for file, from_ranks in ((spec, True), (json.dumps(other), False)):
+        ranks, tokenizer = packing.merge_ranks(file), Tokenizer.from_str(file)
+        assert (ranks is not None) == from_ranks
+        encoder = packing.TextEncoder(file, ranks)
+        for text in texts:
+            assert np.frombuffer(encoder.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text[:40]

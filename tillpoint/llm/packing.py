@@ -14,9 +14,8 @@ least one piece. A special token spelled out in a text gets its own id.
 
 from __future__ import annotations
 
+import json
 import os
-import re
-from array import array
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 
@@ -26,61 +25,54 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillpoint.llm.text import give_back_memory, stored
+from tillpoint.llm.text import give_back_memory, in_slices, stored
+from tillpoint.llm.token_alignment import SPLIT, byte_level_alphabet
 
 WINDOW = 1024
 OPEN_WINDOWS = 64
-CACHED_WORDS = 250_000
+#: Settings of a BPE model that change what its merges give.
+_BPE_EXTRAS = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "byte_fallback", "ignore_merges")
 _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, leftover boolean, ids binary"
 
 
-class WordCache:
-    """Encodes texts word by word, remembering the ids of up to ``CACHED_WORDS`` words.
+def merge_ranks(spec: str) -> tuple[dict[bytes, int], dict[str, int]] | None:
+    """Rank of every token's bytes, and the special tokens, if ranks tell all that a tokenizer file does; else None.
 
-    Byte-level vocabularies split a text before every single space between two
-    other characters, and between a letter and ASCII punctuation or a digit, so
-    texts may be cut there without changing an id. Texts with white space next to
-    a space, or other white space than spaces and line feeds, are encoded whole.
+    They do for byte-level BPE without other steps whose merges make every token
+    from its own bytes, in the order of the ids.
     """
+    from tokenizers import Tokenizer
 
-    _OTHER_SPACE = re.compile(r"[^\S \n]")
-    _LETTERS_FIRST = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([!-@\[-`{-~].*)", re.DOTALL)
-
-    def __init__(self, spec: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(spec)
-        #: Ids of words that follow a space, and of parts of such words.
-        self.ids: dict[str, bytes] = {}
-        self.parts: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
-
-    def _learn(self, words: list[str]) -> None:
-        cut = [found.groups() if (found := self._LETTERS_FIRST.fullmatch(" " + w)) else (" " + w,) for w in words]
-        new = list({part for parts in cut for part in parts}.difference(self.parts))
-        self.parts.update(zip(new, self._encode(new)))
-        self.ids.update((w, b"".join([self.parts[part] for part in parts])) for w, parts in zip(words, cut))
-
-    def _single_spaced(self, text: str) -> bool:
-        return not (text.startswith(" ") or text.endswith(" ") or "  " in text or " \n" in text or "\n " in text
-                    or self._OTHER_SPACE.search(text))
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        out, cut = [], []
-        for text in texts:
-            first, *words = text.split(" ") if self._single_spaced(text) else [text]
-            out.append(first)
-            cut.append(words)
-        self._learn(list(set().union(*cut).difference(self.ids)))
-        encoded = [first + b"".join(map(self.ids.__getitem__, words)) for first, words in zip(self._encode(out), cut)]
-        # The words met first are the frequent ones; later ones are forgotten again.
-        for known in (self.ids, self.parts):
-            while len(known) > CACHED_WORDS:
-                known.popitem()
-        return encoded
+    known = json.loads(spec)
+    model, split, added = known["model"], known["pre_tokenizer"] or {}, known["added_tokens"]
+    plain = (model["type"] == "BPE" and not known["normalizer"] and split.get("type") == "ByteLevel" and split.get("use_regex", True)
+             and not split["add_prefix_space"] and not any(model.get(k) for k in _BPE_EXTRAS)
+             and not any(t[k] for t in added for k in ("single_word", "lstrip", "rstrip", "normalized")))
+    alphabet, special = byte_level_alphabet(), {t["content"]: t["id"] for t in added}
+    tokens = {token: i for token, i in model["vocab"].items() if token not in special} if plain else {}
+    merged = [tokens.get("".join(m.split(" ") if isinstance(m, str) else m), -1) for m in model["merges"]] if plain else []
+    if not alphabet.keys() <= tokens.keys() or not all(alphabet.keys() >= set(token) for token in tokens) or merged != sorted(merged):
+        return None
+    merges_only = Tokenizer.from_str(json.dumps(known | {"pre_tokenizer": None, "post_processor": None, "added_tokens": []}))
+    if any(e.ids != [i] for e, i in zip(merges_only.encode_batch(list(tokens)), tokens.values())):
+        return None
+    return {bytes(map(alphabet.__getitem__, token)): i for token, i in tokens.items()}, special
+
+
+class TextEncoder:
+    """Token ids of texts as little-endian unsigned 32-bit integers; tiktoken finds them from ``ranks`` in a third of the time."""
+
+    def __init__(self, spec: str, ranks: tuple[dict[bytes, int], dict[str, int]] | None):
+        if ranks:
+            import tiktoken
+
+            fast = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks[0], special_tokens=ranks[1])
+            self.encode = lambda text: fast.encode_to_numpy(text, allowed_special="all").astype("<u4", copy=False).tobytes()
+        else:
+            from tokenizers import Tokenizer
+
+            whole = Tokenizer.from_str(spec)
+            self.encode = lambda text: np.array(whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
 
 class OpenWindows:
@@ -145,22 +137,19 @@ def _batch(rows: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=names)
 
 
-def _pack(spec, end_id: int, window: int, open_windows: int):
+def _pack(sent, end_id: int, window: int, open_windows: int):
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Workers outlive their partitions, so what it remembers must go with this one.
-        tokenizer, state = WordCache(spec.value), OpenWindows(window, open_windows)
+        encoder, state = TextEncoder(*sent.value), OpenWindows(window, open_windows)
         number, rows = TaskContext.get().partitionId() << 36, []
         for batch in batches:
-            for first in range(0, batch.num_rows, 512):
-                part = batch.slice(first, 512)
-                texts = [t or "" for t in part.column(1).to_pylist()]
-                for doc, ids in zip(part.column(0).to_pylist(), tokenizer.encode(texts)):
-                    ids += end
-                    for full in state.add((doc, 0, len(ids) // 4, ids), len(ids) // 4):
-                        rows += _rows(number, window, full)
-                        number += 1
+            for doc, text in zip(batch.column(0).to_pylist(), in_slices(batch.column(1))):
+                ids = encoder.encode(text or "") + end
+                for full in state.add((doc, 0, len(ids) // 4, ids), len(ids) // 4):
+                    rows += _rows(number, window, full)
+                    number += 1
                 if len(rows) > 4096:
                     yield _batch(rows)
                     rows = []
@@ -169,7 +158,7 @@ def _pack(spec, end_id: int, window: int, open_windows: int):
             number += 1
         if rows:
             yield _batch(rows)
-        del tokenizer, state, rows
+        del encoder, state, rows
         give_back_memory()
 
     return run
@@ -210,8 +199,9 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 0, window
     ``window`` have power-of-two lengths.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
-        spec = docs.sparkSession.sparkContext.broadcast(file.read())
-    packed = stored(docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(_pack(spec, end_id, window, open_windows), _PIECES))
+        spec = file.read()
+    sent = docs.sparkSession.sparkContext.broadcast((spec, merge_ranks(spec)))
+    packed = stored(docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(_pack(sent, end_id, window, open_windows), _PIECES))
     full = packed.where(~F.col("leftover")).drop("leftover")
     return full.unionByName(_cut_leftovers(packed.where("leftover").drop("leftover"), window))
 
