@@ -165,3 +165,23 @@ def test_store_accuracy_adds_up_to_the_pooled_accuracy(spark, small_root):
         assert sum(r.n * r.mae for r in own) / whole.n == pytest.approx(whole.mae)
         assert sum(r.n * r.naive_mae for r in own) / whole.n == pytest.approx(whole.naive_mae)
         assert all(r.worse_than_naive == (r.mae > r.naive_mae) for r in own)
+
+
+def test_no_round_is_fitted_again_once_the_best_is_known(spark, monkeypatch):
+    # Made-up noise: no round after the first few can help.
+    rng = np.random.default_rng(5)
+    rows = [(1, dt.date(2020, 1, 1) + dt.timedelta(days=i), *map(float, rng.normal(size=3))) for i in range(400)]
+    train = spark.createDataFrame(rows, "store_id int, date date, a double, b double, y double")
+    fit, fitted = B._fit, []
+
+    def counted(d, features, p):
+        fitted.append((d, p))
+        return fit(d, features, p)
+
+    monkeypatch.setattr(B, "_fit", counted)
+    model = B.fit_gbt(train, ["a", "b"], "y")
+    assert [p["maxIter"] for _, p in fitted] == [B.FIRST_ROUNDS]
+    d, p = fitted[0]
+    again = fit(d, ["a", "b"], {**p, "maxIter": model.getNumTrees})
+    predictions = [[r["prediction"] for r in m.transform(d).select("prediction").collect()] for m in (model, again)]
+    assert model.getNumTrees <= B.FIRST_ROUNDS - B.PATIENCE and predictions[0] == predictions[1]

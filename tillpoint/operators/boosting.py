@@ -39,6 +39,7 @@ from ..sources import storage
 DEFAULT_PARAMS = dict(maxIter=40, maxDepth=5, stepSize=0.15, subsamplingRate=0.75, featureSubsetStrategy="0.75",
                       minInstancesPerNode=15, maxBins=64, seed=42)
 PATIENCE = 10
+FIRST_ROUNDS = 15  # enough to see that one of the first five rounds was the best
 MISSING = -1.0e30  # stands for a null or NaN feature value in fitting and scoring
 ROWS_PER_PARTITION = 200_000  # about 100 MB of 66 double features per fitting partition
 
@@ -103,14 +104,27 @@ def best_rounds(sse: np.ndarray, patience: int = PATIENCE) -> int:
     return best_k
 
 
+def first_trees(spark: SparkSession, model: GBTRegressionModel, k: int) -> GBTRegressionModel:
+    """The model as it was after ``k`` rounds."""
+    fitted = model._java_obj
+    if k >= model.getNumTrees:
+        return model
+    trees = spark.sparkContext._gateway.new_array(spark._jvm.org.apache.spark.ml.regression.DecisionTreeRegressionModel, k)
+    weights = spark.sparkContext._gateway.new_array(spark._jvm.double, k)
+    for i, (tree, weight) in enumerate(zip(fitted.trees()[:k], model.treeWeights)):
+        trees[i], weights[i] = tree, weight
+    cut = spark._jvm.org.apache.spark.ml.regression.GBTRegressionModel(fitted.uid(), trees, weights, fitted.numFeatures())
+    return GBTRegressionModel(fitted.copyValues(cut, fitted.extractParamMap())).copy({model.maxIter: k})
+
+
 def fit_gbt(train: DataFrame, features: list[str], target: str, params: dict | None = None,
             weight_decay: float = 0.0, base_year: int = 2012) -> GBTRegressionModel:
     """One pooled model with early stopping on a tail of the training dates.
 
-    The tail rows are held out of fitting. The model is fitted for ``maxIter``
-    rounds, the tail error of every prefix of trees is computed, and the model
-    is refitted with the best round count; the same seed gives the same first
-    trees, so the refit equals the best prefix.
+    The tail rows are held out of fitting, the tail error of every prefix of
+    trees is computed, and the best prefix is kept. Each round only adds a tree,
+    so fitting anew with that many rounds would give the same model. All
+    ``maxIter`` rounds are fitted only if ``FIRST_ROUNDS`` don't settle which is best.
     """
     p = {**DEFAULT_PARAMS, **(params or {})}
     spark = train.sparkSession
@@ -121,12 +135,12 @@ def fit_gbt(train: DataFrame, features: list[str], target: str, params: dict | N
     d = fitting_input(assemble(d.withColumn("label", F.col(target).cast("double")), features),
                       ["features", "label", "is_stop", *features] + (["w"] if weight_decay else []))
     fit_rows = d.where(~F.col("is_stop"))
-    model = _fit(fit_rows, features, p)
-    nodes = model_nodes(spark, model)
-    k = best_rounds(staged_sse(spark, nodes, d.where(F.col("is_stop")), features, "label"))
-    if k < p["maxIter"]:
-        model = _fit(fit_rows, features, {**p, "maxIter": k})
-    return model
+    for rounds in sorted({min(FIRST_ROUNDS, p["maxIter"]), p["maxIter"]}):
+        model = _fit(fit_rows, features, {**p, "maxIter": rounds})
+        k = best_rounds(staged_sse(spark, model_nodes(spark, model), d.where(F.col("is_stop")), features, "label"))
+        if rounds - k >= PATIENCE:
+            break
+    return first_trees(spark, model, k)
 
 
 def model_nodes(spark: SparkSession, model: GBTRegressionModel) -> pd.DataFrame:
