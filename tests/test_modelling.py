@@ -185,3 +185,15 @@ def test_no_round_is_fitted_again_once_the_best_is_known(spark, monkeypatch):
     again = fit(d, ["a", "b"], {**p, "maxIter": model.getNumTrees})
     predictions = [[r["prediction"] for r in m.transform(d).select("prediction").collect()] for m in (model, again)]
     assert model.getNumTrees <= B.FIRST_ROUNDS - B.PATIENCE and predictions[0] == predictions[1]
+
+
+def test_scoring_without_saved_models_reads_the_tables_once(spark, monkeypatch):
+    read = []
+    monkeypatch.setattr(J, "_inputs", lambda spark, root: read.append(root) or ("tables", "views", "daily", "base"))
+    monkeypatch.setattr(J, "ensure_bundle", lambda spark, root, inputs=None: inputs or J._inputs(spark, root))
+    monkeypatch.setattr(B, "load_bundle", lambda spark, path: (_ for _ in ()).throw(InterruptedError))
+    for job in (J.scoring_frame, J.recursive_revenue_forecast):
+        read.clear()
+        with pytest.raises(InterruptedError):
+            job(spark, "made-up folder")
+        assert read == ["made-up folder"]

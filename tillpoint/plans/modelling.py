@@ -56,10 +56,11 @@ def forecast_model_training(spark, root):
     return metrics
 
 
-def ensure_bundle(spark, root):
+def ensure_bundle(spark, root, inputs=None):
+    """Folder of the saved models, trained first if there are none. ``inputs`` spares reading the tables again for that."""
     path = bundle_path(spark, root)
     if not B.latest_bundle(spark, path):
-        _, _, daily, base = _inputs(spark, root)
+        _, _, daily, base = inputs or _inputs(spark, root)
         all_dates = TR.positions(base).select("date").distinct()
         frame, means, coefs = TR.fold_frame(base, daily, all_dates)
         features = MX.feature_columns(frame)
@@ -72,9 +73,10 @@ def ensure_bundle(spark, root):
 
 def scoring_frame(spark, root):
     """Complete feature rows with the saved month means and seasonal features."""
-    path = ensure_bundle(spark, root)
+    inputs = _inputs(spark, root)
+    path = ensure_bundle(spark, root, inputs)
     models, conf, means, coefs = B.load_bundle(spark, path)
-    _, _, daily, base = _inputs(spark, root)
+    base = inputs[-1]
     comps = SE.seasonal_components(coefs, base.select("store_id", "date"))
     frame = MX.add_seasonal(MX.add_month_mean(base, means), comps)
     complete = frame.join(F.broadcast(TR.positions(base).select("date").distinct()), "date", "left_semi")
@@ -188,9 +190,9 @@ def recursive_revenue_forecast(spark, root, out: str | None = None):
     Writes a CSV of Date, Revenue, COGS per store (one folder per store, rows
     in date order) to ``out``, by default beside the saved models.
     """
-    path = ensure_bundle(spark, root)
+    t, p, daily, _ = inputs = _inputs(spark, root)
+    path = ensure_bundle(spark, root, inputs)
     _, conf, means, coefs = B.load_bundle(spark, path)
-    t, p, daily, _ = _inputs(spark, root)
     future = horizon_frame(t, p, daily, means, coefs)
     raw = R.recursive_forecast(spark, _nodes(spark, path), conf["features"], daily.select(
         F.col("store_id").cast("bigint").alias("store_id"), "date", "revenue"), future.withColumn(
