@@ -3,6 +3,8 @@
 import hashlib
 import json
 import os
+import subprocess
+import sys
 import zlib
 from collections import Counter, defaultdict
 
@@ -339,3 +341,18 @@ def test_packing_finds_ids_from_ranks_only_if_they_tell_all():
         encoder = packing.TextEncoder(file, ranks)
         for text in texts:
             assert np.frombuffer(encoder.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text[:40]
+
+
+def test_reading_a_tokenizer_leaves_little_in_memory():
+    # Peak of a process of its own, in KB; the encodings of a whole vocabulary at once took over 100 MB.
+    code = """if True:
+        import os, resource, tokenizers
+        from tillpoint.llm import packing
+        peak = lambda: resource.getrusage(resource.RUSAGE_SELF).ru_maxrss
+        with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+            spec = file.read()
+        before = peak()
+        assert packing.merge_ranks(spec)
+        print(peak() - before)"""
+    run = subprocess.run([sys.executable, "-c", code], env=os.environ | {"PYTHONPATH": os.pathsep.join(sys.path)}, capture_output=True, text=True, check=True)
+    assert int(run.stdout) < 90_000

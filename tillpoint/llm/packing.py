@@ -54,7 +54,8 @@ def merge_ranks(spec: str) -> tuple[dict[bytes, int], dict[str, int]] | None:
     if not alphabet.keys() <= tokens.keys() or not all(alphabet.keys() >= set(token) for token in tokens) or merged != sorted(merged):
         return None
     merges_only = Tokenizer.from_str(json.dumps(known | {"pre_tokenizer": None, "post_processor": None, "added_tokens": []}))
-    if any(e.ids != [i] for e, i in zip(merges_only.encode_batch(list(tokens)), tokens.values())):
+    # One by one: the encodings of a whole vocabulary at once would take tens of MB of Spark's driver.
+    if any(merges_only.encode(token).ids != [i] for token, i in tokens.items()):
         return None
     return {bytes(map(alphabet.__getitem__, token)): i for token, i in tokens.items()}, special
 
@@ -201,6 +202,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 0, window
     with open(tokenizer_file, encoding="utf-8") as file:
         spec = file.read()
     sent = docs.sparkSession.sparkContext.broadcast((spec, merge_ranks(spec)))
+    give_back_memory()
     packed = stored(docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(_pack(sent, end_id, window, open_windows), _PIECES))
     full = packed.where(~F.col("leftover")).drop("leftover")
     return full.unionByName(_cut_leftovers(packed.where("leftover").drop("leftover"), window))
