@@ -284,6 +284,14 @@ def test_learning_leaves_only_the_tree_on_disk(spark, docs, tmp_path, monkeypatc
     assert model.runs.count() > 0
 
 
+def test_learning_deletes_what_only_one_level_reads(docs, tmp_path, monkeypatch):
+    monkeypatch.setattr(text, "checkpoint_dir", lambda _: str(tmp_path))
+    tables, bit_table = [], suffix_tree_lm.bit_table
+    monkeypatch.setattr(suffix_tree_lm, "bit_table", lambda runs: tables.append(len(list(tmp_path.rglob("_SUCCESS")))) or bit_table(runs))
+    suffix_tree_lm.fit_suffix_tree(docs)
+    assert tables == [1, 3, 5]  # the words, then two more tables a level
+
+
 def test_vector_lookups_are_not_sent_to_all_tasks(spark, monkeypatch):
     plans = []
     monkeypatch.setattr(hamming_search, "stored", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or text.stored(df))
