@@ -1,10 +1,12 @@
 import datetime as dt
 import os
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tillpoint.operators import backtest as BT
 from tillpoint.operators import boosting as B
 from tillpoint.operators import recursive as R
 from tillpoint.operators import sampling as SA
@@ -52,6 +54,17 @@ def test_later_data_change_no_backtest(spark, small_root, tmp_path):
     assert second["actual"].sum() > 1.5 * first["actual"].sum()
 
 
+def test_known_series_is_cut_from_the_stored_one(spark):
+    day = lambda n: dt.date(2020, 1, n)
+    frame = lambda name, rows=((1, day(1)),): spark.createDataFrame(list(rows), f"store_id bigint, {name} date")
+    tables = SimpleNamespace(purchases=frame("order_date"), campaigns=frame("start_date"))
+    # No cleaned order lines: the series is given.
+    prepared = SimpleNamespace(traffic=frame("date"), stock=frame("snapshot_date"), orders=frame("order_date", [(1, day(1)), (2, day(4))]))
+    daily = frame("date", [(store, day(n)) for store in (1, 2) for n in range(1, 6)])
+    known = BT.KnownUntil(tables, prepared, daily, day(3))
+    assert sorted(map(tuple, known.daily.collect())) == [(1, day(n)) for n in (1, 2, 3)]
+
+
 def made_up_series(spark, factor=1.0, lift=1.0):
     """Four years of daily revenue of one store with a weekly pattern; the new year is ``lift`` times as strong."""
     days = [dt.date(2016, 1, 1) + dt.timedelta(days=i) for i in range(1461)]

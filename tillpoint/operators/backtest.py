@@ -19,9 +19,13 @@ LABELS = {"absolute": "revenue", "blend": "revenue", "yoy_ratio": "yoy_ratio", "
 
 
 class KnownUntil:
-    """The raw and cleaned tables as far as they are dated on or before ``origin``."""
+    """The raw and cleaned tables as far as they are dated on or before ``origin``.
 
-    def __init__(self, tables, prepared, origin):
+    ``daily`` is the whole daily series. Given as a stored table, it spares
+    reading and joining all order lines a second time.
+    """
+
+    def __init__(self, tables, prepared, daily, origin):
         until = lambda df, column: df.where(F.col(column) <= F.lit(origin))
         self.purchases = until(tables.purchases, "order_date")
         self.campaigns = until(tables.campaigns, "start_date")
@@ -29,7 +33,7 @@ class KnownUntil:
         self.stock = until(prepared.stock, "snapshot_date")
         # Stores that open later have no series yet.
         stores = until(prepared.orders, "order_date").select("store_id").distinct()
-        self.daily = until(prepared.daily, "date").join(stores, "store_id", "left_semi")
+        self.daily = until(daily, "date").join(stores, "store_id", "left_semi")
 
     def dim(self, name: str) -> DataFrame:
         return getattr(self, name)

@@ -151,7 +151,7 @@ def forecast_mode_backtest(spark, root, modes=tuple(R.MODES), params: dict | Non
     t, p = context(spark, root)
     daily = cut_lineage(p.daily)
     origin = daily.agg(F.date_sub(F.max("date"), X.HORIZON_DAYS)).first()[0]
-    known = BT.KnownUntil(t, p, origin)
+    known = BT.KnownUntil(t, p, daily, origin)
     past = cut_lineage(known.daily)
     base = base_matrix(known, known, past)
     dates = cut_lineage(TR.positions(base).select("date").distinct())
